@@ -166,16 +166,21 @@ def rolling_stats(df: DataFrame, n: int = 10, order_by: Sequence[str] = ("row_se
 
 
 def anomaly_features(df: DataFrame, order_by: Sequence[str] = ("row_seq",), key: str = "account_id",
-                     chunk_rows: int = CHUNK_ROWS, max_chunks: int = MAX_CHUNKS) -> DataFrame:
+                     chunk_rows: int = CHUNK_ROWS, max_chunks: int = MAX_CHUNKS,
+                     carry: Sequence[str] = ()) -> DataFrame:
     """The eleven model features, with transaction_id and is_anomaly, one row per input row.
 
     One aggregate gives each account's count, mean and order range; the rolling
     window is the only step that moves whole rows across the cluster, and it is
     keyed by (account, chunk) so that no task holds a whole large account.
+    ``carry`` names input columns passed through unchanged (prefixed ``src_``),
+    so that scored rows need no join back to the input.
     """
     order_by = list(order_by)
+    carry = list(carry)
     base = df.select("transaction_id", "is_anomaly", key, "transaction_date", "amount", "merchant", "category",
-                     *[c for c in order_by if c not in ("transaction_id", "transaction_date")])
+                     *[c for c in order_by if c not in ("transaction_id", "transaction_date")],
+                     *[F.col(c).alias(f"src_{c}") for c in carry])
     stats = account_stats(base, key, "amount", order_by)
     with_stats = base.join(stats, key, "left")
     rolled = rolling_stats(with_stats, 10, order_by, key, "amount", chunk_rows, max_chunks)
@@ -197,4 +202,5 @@ def anomaly_features(df: DataFrame, order_by: Sequence[str] = ("row_seq",), key:
         amount_ratio(F.col("amount"), F.col("mean_account_amount")).alias("amount_ratio"),
         F.col("merchant_freq").cast("bigint").alias("merchant_freq"),
         F.col("category_freq").cast("bigint").alias("category_freq"),
+        *[f"src_{c}" for c in carry],
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.calendar import calendar_date, time_feature_columns
+from ledgerlens.functions.calendar import time_feature_columns
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import kpis
 from ledgerlens.sources.tables import read_table
@@ -137,6 +137,209 @@ def table_scan(spark: SparkSession, tables: str) -> DataFrame:
     return ledger(spark, tables, ["transaction_id", "transaction_date", "transaction_type", "amount"])
 
 
-def calendar_dates(spark: SparkSession, tables: str) -> DataFrame:
-    return ledger(spark, tables, ["transaction_id", "transaction_date"]).select(
-        "transaction_id", calendar_date("transaction_date").alias("date"))
+# ---- reference SQL (DuckDB over a view named txn_ledger) -------------------------
+# Each statement states what its report returns, independently of the Spark plan;
+# the tests run it on the same tables and compare.
+
+_REVENUE = "COALESCE(SUM(CASE WHEN transaction_type = 'credit' THEN CAST(amount AS DECIMAL(18,2)) END), 0)"
+_EXPENSE = "COALESCE(SUM(CASE WHEN transaction_type = 'debit' THEN CAST(amount AS DECIMAL(18,2)) END), 0)"
+_MEAN = "CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) / COUNT(amount)"
+
+CASH_FLOW_TOTALS_SQL = f"""
+SELECT CAST({_REVENUE} AS DOUBLE) AS total_revenue,
+       CAST({_EXPENSE} AS DOUBLE) AS total_expense,
+       CAST({_REVENUE} - {_EXPENSE} AS DOUBLE) AS net_cash_flow
+FROM txn_ledger
+"""
+
+CASH_FLOW_TOTALS_BY_REGION_SQL = f"""
+SELECT region,
+       CAST({_REVENUE} AS DOUBLE) AS total_revenue,
+       CAST({_EXPENSE} AS DOUBLE) AS total_expense,
+       CAST({_REVENUE} - {_EXPENSE} AS DOUBLE) AS net_cash_flow
+FROM txn_ledger WHERE region IS NOT NULL GROUP BY region
+"""
+
+DAILY_KPIS_SQL = f"""
+SELECT CAST(transaction_date AS DATE) AS date,
+       CAST({_REVENUE} AS DOUBLE) AS total_revenue,
+       CAST({_EXPENSE} AS DOUBLE) AS total_expense,
+       {_MEAN} AS avg_transaction_value,
+       CAST(SUM(is_anomaly) AS BIGINT) AS anomaly_count
+FROM txn_ledger GROUP BY 1
+"""
+
+DAILY_KPIS_BY_REGION_SQL = f"""
+SELECT region, CAST(transaction_date AS DATE) AS date,
+       CAST({_REVENUE} AS DOUBLE) AS total_revenue,
+       CAST({_EXPENSE} AS DOUBLE) AS total_expense,
+       {_MEAN} AS avg_transaction_value,
+       CAST(SUM(is_anomaly) AS BIGINT) AS anomaly_count
+FROM txn_ledger WHERE region IS NOT NULL GROUP BY 1, 2
+"""
+
+ACCOUNT_DAILY_KPIS_SQL = f"""
+SELECT account_id, CAST(transaction_date AS DATE) AS date,
+       CAST({_REVENUE} AS DOUBLE) AS total_revenue,
+       CAST({_EXPENSE} AS DOUBLE) AS total_expense,
+       {_MEAN} AS avg_transaction_value,
+       CAST(SUM(is_anomaly) AS BIGINT) AS anomaly_count
+FROM txn_ledger GROUP BY 1, 2
+"""
+
+DAILY_TYPE_PIVOT_SQL = f"""
+SELECT CAST(transaction_date AS DATE) AS date,
+       CAST({_REVENUE} AS DOUBLE) AS credit,
+       CAST({_EXPENSE} AS DOUBLE) AS debit
+FROM txn_ledger WHERE transaction_type IS NOT NULL GROUP BY 1
+"""
+
+DAILY_NET_CASH_FLOW_SQL = f"""
+SELECT CAST(transaction_date AS DATE) AS date,
+       CAST({_REVENUE} - {_EXPENSE} AS DOUBLE) AS net_cash_flow
+FROM txn_ledger WHERE transaction_type IS NOT NULL GROUP BY 1
+"""
+
+DAILY_NET_CASH_FLOW_BY_REGION_SQL = f"""
+SELECT region, CAST(transaction_date AS DATE) AS date,
+       CAST({_REVENUE} - {_EXPENSE} AS DOUBLE) AS net_cash_flow
+FROM txn_ledger WHERE transaction_type IS NOT NULL AND region IS NOT NULL GROUP BY 1, 2
+"""
+
+KPI_REPORT_SQL = f"""
+WITH days AS (
+  SELECT CAST(transaction_date AS DATE) AS date,
+         CAST({_REVENUE} AS DOUBLE) AS day_revenue,
+         CAST({_EXPENSE} AS DOUBLE) AS day_expense,
+         {_MEAN} AS avg_transaction_value,
+         CAST(SUM(is_anomaly) AS BIGINT) AS anomaly_count
+  FROM txn_ledger GROUP BY 1 ORDER BY 1 LIMIT 5),
+totals AS (
+  SELECT CAST({_REVENUE} AS DOUBLE) AS total_revenue, CAST({_EXPENSE} AS DOUBLE) AS total_expense,
+         CAST({_REVENUE} - {_EXPENSE} AS DOUBLE) AS net_cash_flow
+  FROM txn_ledger)
+SELECT * FROM days, totals
+"""
+
+FORMATTED_KPI_SUMMARY_SQL = f"""
+SELECT format('{{:,.2f}}', CAST({_REVENUE} AS DOUBLE)) AS total_revenue,
+       format('{{:,.2f}}', CAST({_EXPENSE} AS DOUBLE)) AS total_expense,
+       format('{{:,.2f}}', CAST({_REVENUE} - {_EXPENSE} AS DOUBLE)) AS net_cash_flow
+FROM txn_ledger
+"""
+
+ACCOUNT_SUMMARY_SQL = f"""
+WITH per_day AS (
+  SELECT account_id, CAST(transaction_date AS DATE) AS d, COUNT(*) AS n FROM txn_ledger GROUP BY 1, 2)
+SELECT t.account_id, COUNT(*) AS n_rows,
+       CAST({_REVENUE} AS DOUBLE) AS total_revenue,
+       CAST({_EXPENSE} AS DOUBLE) AS total_expense,
+       {_MEAN} AS mean_amount,
+       (SELECT COUNT(*) FROM per_day p WHERE p.account_id = t.account_id) AS n_days,
+       (SELECT MAX(n) FROM per_day p WHERE p.account_id = t.account_id) AS max_txn_per_day,
+       CAST(SUM(is_anomaly) AS BIGINT) AS anomaly_count
+FROM txn_ledger t GROUP BY t.account_id
+"""
+
+ACCOUNT_DAILY_COUNTS_SQL = """
+SELECT transaction_id, account_id, CAST(transaction_date AS DATE) AS txn_date,
+       COUNT(*) OVER (PARTITION BY account_id, CAST(transaction_date AS DATE)) AS txn_per_day
+FROM txn_ledger
+"""
+
+ACCOUNT_TXN_COUNT_SQL = """
+SELECT transaction_id, account_id, COUNT(amount) OVER (PARTITION BY account_id) AS txn_count
+FROM txn_ledger
+"""
+
+AMOUNT_RATIO_SQL = """
+WITH m AS (
+  SELECT transaction_id, account_id, amount,
+         CAST(SUM(CAST(amount AS DECIMAL(18,2))) OVER (PARTITION BY account_id) AS DOUBLE)
+           / COUNT(amount) OVER (PARTITION BY account_id) AS mean_account_amount
+  FROM txn_ledger)
+SELECT transaction_id, account_id, mean_account_amount,
+       CASE WHEN mean_account_amount + CAST(0.000001 AS DOUBLE) <> 0
+            THEN amount / (mean_account_amount + CAST(0.000001 AS DOUBLE)) END AS amount_ratio
+FROM m
+"""
+
+MERCHANT_FREQ_SQL = """
+SELECT transaction_id, account_id, merchant,
+       CASE WHEN merchant IS NOT NULL THEN COUNT(*) OVER (PARTITION BY account_id, merchant) END AS merchant_freq
+FROM txn_ledger
+"""
+
+CATEGORY_FREQ_SQL = """
+SELECT transaction_id, account_id, category,
+       CASE WHEN category IS NOT NULL THEN COUNT(*) OVER (PARTITION BY account_id, category) END AS category_freq
+FROM txn_ledger
+"""
+
+TIME_FEATURES_SQL = """
+SELECT transaction_id,
+       CAST(hour(transaction_date) AS INTEGER) AS hour,
+       sin(CAST(hour(transaction_date) AS DOUBLE) * (2 * pi() / 24)) AS hour_sin,
+       cos(CAST(hour(transaction_date) AS DOUBLE) * (2 * pi() / 24)) AS hour_cos,
+       CAST(isodow(transaction_date) - 1 AS INTEGER) AS day_of_week,
+       sin(CAST(isodow(transaction_date) - 1 AS DOUBLE) * (2 * pi() / 7)) AS day_of_week_sin,
+       cos(CAST(isodow(transaction_date) - 1 AS DOUBLE) * (2 * pi() / 7)) AS day_of_week_cos
+FROM txn_ledger
+"""
+
+_FRAME_BY_ROW_SEQ = "OVER (PARTITION BY account_id ORDER BY row_seq ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)"
+_FRAME_BY_TIME = ("OVER (PARTITION BY account_id ORDER BY transaction_date, transaction_id "
+                  "ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)")
+
+ROLLING_MEAN_SQL = f"""
+SELECT transaction_id, account_id, row_seq, AVG(amount) {_FRAME_BY_ROW_SEQ} AS rolling_mean FROM txn_ledger
+"""
+
+ROLLING_STD_SQL = f"""
+SELECT transaction_id, account_id, row_seq, STDDEV_SAMP(amount) {_FRAME_BY_ROW_SEQ} AS rolling_std FROM txn_ledger
+"""
+
+ROLLING_ZSCORE_SQL = f"""
+WITH r AS (
+  SELECT transaction_id, account_id, row_seq, amount,
+         AVG(amount) {_FRAME_BY_ROW_SEQ} AS m, STDDEV_SAMP(amount) {_FRAME_BY_ROW_SEQ} AS s
+  FROM txn_ledger)
+SELECT transaction_id, account_id, row_seq, CASE WHEN s > 0 THEN (amount - m) / s ELSE 0.0 END AS rolling_zscore
+FROM r
+"""
+
+ROLLING_ZSCORE_TIME_ORDER_SQL = f"""
+WITH r AS (
+  SELECT transaction_id, account_id, amount,
+         AVG(amount) {_FRAME_BY_TIME} AS m, STDDEV_SAMP(amount) {_FRAME_BY_TIME} AS s
+  FROM txn_ledger)
+SELECT transaction_id, account_id, CASE WHEN s > 0 THEN (amount - m) / s ELSE 0.0 END AS rolling_zscore
+FROM r
+"""
+
+ANOMALY_FEATURES_SQL = f"""
+WITH f AS (
+  SELECT transaction_id, is_anomaly, amount,
+         COUNT(amount) OVER (PARTITION BY account_id) AS txn_count,
+         AVG(amount) {_FRAME_BY_ROW_SEQ} AS m, STDDEV_SAMP(amount) {_FRAME_BY_ROW_SEQ} AS s,
+         CAST(hour(transaction_date) AS DOUBLE) AS h, CAST(isodow(transaction_date) - 1 AS DOUBLE) AS dw,
+         COUNT(*) OVER (PARTITION BY account_id, CAST(transaction_date AS DATE)) AS txn_per_day,
+         CAST(SUM(CAST(amount AS DECIMAL(18,2))) OVER (PARTITION BY account_id) AS DOUBLE)
+           / COUNT(amount) OVER (PARTITION BY account_id) AS mean_amount,
+         CASE WHEN merchant IS NOT NULL THEN COUNT(*) OVER (PARTITION BY account_id, merchant) END AS merchant_freq,
+         CASE WHEN category IS NOT NULL THEN COUNT(*) OVER (PARTITION BY account_id, category) END AS category_freq
+  FROM txn_ledger)
+SELECT transaction_id, is_anomaly,
+       CASE WHEN amount > -1 THEN ln(1 + amount) END AS log_amount,
+       txn_count,
+       CASE WHEN s > 0 THEN (amount - m) / s ELSE 0.0 END AS rolling_zscore,
+       sin(h * (2 * pi() / 24)) AS hour_sin, cos(h * (2 * pi() / 24)) AS hour_cos,
+       sin(dw * (2 * pi() / 7)) AS day_of_week_sin, cos(dw * (2 * pi() / 7)) AS day_of_week_cos,
+       txn_per_day,
+       CASE WHEN mean_amount + CAST(0.000001 AS DOUBLE) <> 0
+            THEN amount / (mean_amount + CAST(0.000001 AS DOUBLE)) END AS amount_ratio,
+       merchant_freq, category_freq
+FROM f
+"""
+
+TABLE_SCAN_SQL = "SELECT transaction_id, transaction_date, transaction_type, amount FROM txn_ledger"
