@@ -50,6 +50,18 @@ def null_if_missing(c: Column | str) -> Column:
     return F.when(~is_missing(c), c)
 
 
+def parse_trimmed_timestamp(t: Column | str) -> Column:
+    """TIMESTAMP_NTZ from already trimmed, non-missing text (null when not an existing ISO date)."""
+    t = _col(t)
+    return F.when(t.rlike(ISO_TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
+
+
+def parse_trimmed_number(t: Column | str) -> Column:
+    """DOUBLE from already trimmed text matching the plain number pattern, else null."""
+    t = _col(t)
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+
+
 def coerce_timestamp(c: Column | str) -> Column:
     """Parse ISO date text to TIMESTAMP_NTZ; impossible dates and other layouts give null."""
     t = trim_space(null_if_missing(c))

@@ -19,7 +19,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.parsing import coerce_amount, coerce_label, coerce_timestamp, is_missing, null_if_missing
+from ledgerlens.functions.parsing import (
+    coerce_amount,
+    coerce_timestamp,
+    is_missing,
+    null_if_missing,
+    parse_trimmed_number,
+    parse_trimmed_timestamp,
+    trim_space,
+)
 from ledgerlens.schema import KEY_COLUMNS, REQUIRED_COLUMNS, TRANSACTION_COLUMNS
 
 
@@ -59,14 +67,27 @@ def null_missing_tokens(df: DataFrame, columns: Sequence[str] | None = None) ->
 
 
 def coerce_transactions(df: DataFrame) -> DataFrame:
-    """Missing tokens to null, then typed date, amount and label; other text stays verbatim."""
-    text_cols = [c for c in TRANSACTION_COLUMNS if c not in ("transaction_date", "amount", "is_anomaly")]
-    return df.withColumns({
-        **{c: null_if_missing(c) for c in text_cols},
-        "transaction_date": coerce_timestamp("transaction_date"),
-        "amount": coerce_amount("amount"),
-        "is_anomaly": coerce_label("is_anomaly"),
+    """Missing tokens to null, then typed date, amount and label; other text stays verbatim.
+
+    Built in stages (null tokens, trim, parse) so that each field's text is
+    cleaned once and the generated code stays small.
+    """
+    present = df.withColumns({c: null_if_missing(c) for c in TRANSACTION_COLUMNS})
+    trimmed = present.withColumns({
+        "_date_text": trim_space("transaction_date"),
+        "_amount_text": trim_space("amount"),
+        "_label_text": trim_space("is_anomaly"),
+    })
+    parsed = trimmed.withColumns({
+        "transaction_date": parse_trimmed_timestamp("_date_text"),
+        "amount": parse_trimmed_number("_amount_text"),
+        "_label_value": parse_trimmed_number("_label_text"),
     })
+    return (parsed.withColumns({
+        "amount": F.when(F.abs("amount") < F.lit(float("inf")), F.col("amount")),
+        "is_anomaly": F.coalesce(
+            F.when(F.abs("_label_value") < F.lit(float("inf")), F.col("_label_value")).try_cast("int"), F.lit(0)),
+    }).drop("_date_text", "_amount_text", "_label_text", "_label_value"))
 
 
 def drop_invalid_rows(df: DataFrame, subset: Sequence[str] = KEY_COLUMNS) -> DataFrame:
@@ -84,12 +105,23 @@ def raw_is_valid(prefix: str = "") -> Column:
             & coerce_amount(prefix + "amount").isNotNull())
 
 
-def rejection_reason() -> Column:
-    """The first failing rule of a raw row, or null if the row is valid."""
-    return (F.when(is_missing("transaction_id"), F.lit("missing_transaction_id"))
-            .when(coerce_timestamp("transaction_date").isNull(), F.lit("bad_transaction_date"))
-            .when(is_missing("account_id"), F.lit("missing_account_id"))
-            .when(coerce_amount("amount").isNull(), F.lit("bad_amount")))
+def with_rejection_reason(df: DataFrame, name: str = "_reason") -> DataFrame:
+    """Add the first failing rule of each raw row, or null if the row is valid.
+
+    Rules in order: missing_transaction_id, bad_transaction_date,
+    missing_account_id, bad_amount. The date and amount are trimmed once and
+    parsed from that column.
+    """
+    staged = df.withColumns({
+        "_date_text": trim_space(null_if_missing("transaction_date")),
+        "_amount_text": trim_space(null_if_missing("amount")),
+    })
+    reason = (F.when(is_missing("transaction_id"), F.lit("missing_transaction_id"))
+              .when(parse_trimmed_timestamp("_date_text").isNull(), F.lit("bad_transaction_date"))
+              .when(is_missing("account_id"), F.lit("missing_account_id"))
+              .when(F.abs(parse_trimmed_number("_amount_text")) < F.lit(float("inf")), F.lit(None).cast("string"))
+              .otherwise(F.lit("bad_amount")))
+    return staged.withColumn(name, reason).drop("_date_text", "_amount_text")
 
 
 def check_primary_key(df: DataFrame, key: str = "transaction_id") -> DataFrame:
@@ -148,7 +180,7 @@ def row_status(df: DataFrame, key: str = "transaction_id", order_by: Sequence[st
     into a broadcast when it is small and splits on skewed ids when it is not.
     """
     order_by = list(order_by)
-    with_reason = df.withColumn("_reason", rejection_reason())
+    with_reason = with_rejection_reason(df)
     valid = with_reason.where(F.col("_reason").isNull())
     firsts = first_copies(valid.select(key, *order_by), key, order_by).drop("n_copies")
     firsts = firsts.select(*[F.col(c).alias(f"_first_{c}") for c in [key] + order_by])

@@ -88,10 +88,19 @@ def amount_ratio(amount: Column, mean: Column) -> Column:
     return F.try_divide(amount, mean + F.lit(1e-6))
 
 
-def pair_frequency(df: DataFrame, field: str, name: str, key: str = "account_id") -> DataFrame:
-    """Add ``name``: rows of the same account with the same ``field`` (exact text); null field gives null."""
-    counts = (df.where(F.col(field).isNotNull()).groupBy(key, field)
-              .agg(F.count(F.lit(1)).alias(name)))
+def pair_counts(df: DataFrame, field: str, name: str, key: str = "account_id") -> DataFrame:
+    """Rows per (key, field) over non-null ``field`` values, one row per pair."""
+    return (df.where(F.col(field).isNotNull()).groupBy(key, field)
+            .agg(F.count(F.lit(1)).alias(name)))
+
+
+def pair_frequency(df: DataFrame, field: str, name: str, key: str = "account_id",
+                   counts_from: DataFrame | None = None) -> DataFrame:
+    """Add ``name``: rows of the same account with the same ``field`` (exact text); null field gives null.
+
+    ``counts_from`` is the table the counts are taken from (default ``df``).
+    """
+    counts = pair_counts(counts_from if counts_from is not None else df, field, name, key)
     return df.join(counts, [key, field], "left")
 
 
@@ -181,12 +190,18 @@ def anomaly_features(df: DataFrame, order_by: Sequence[str] = ("row_seq",), key:
     base = df.select("transaction_id", "is_anomaly", key, "transaction_date", "amount", "merchant", "category",
                      *[c for c in order_by if c not in ("transaction_id", "transaction_date")],
                      *[F.col(c).alias(f"src_{c}") for c in carry])
+    # Every whole-history count is aggregated from the pruned scan itself, so
+    # the rolling window is computed once and only joined against small tables.
     stats = account_stats(base, key, "amount", order_by)
-    with_stats = base.join(stats, key, "left")
-    rolled = rolling_stats(with_stats, 10, order_by, key, "amount", chunk_rows, max_chunks)
-    rolled = pair_frequency(rolled, "merchant", "merchant_freq", key)
-    rolled = pair_frequency(rolled, "category", "category_freq", key)
-    rolled = account_daily_counts(rolled, key)
+    merchants = pair_counts(base, "merchant", "merchant_freq", key)
+    categories = pair_counts(base, "category", "category_freq", key)
+    days = (base.withColumn("txn_date", calendar_date("transaction_date"))
+            .groupBy(key, "txn_date").agg(F.count(F.lit(1)).alias("txn_per_day")))
+    rolled = rolling_stats(base.join(stats, key, "left"), 10, order_by, key, "amount", chunk_rows, max_chunks)
+    rolled = (rolled.join(merchants, [key, "merchant"], "left")
+              .join(categories, [key, "category"], "left")
+              .withColumn("txn_date", calendar_date("transaction_date"))
+              .join(days, [key, "txn_date"], "left"))
     tf = time_feature_columns("transaction_date")
     return rolled.select(
         "transaction_id",

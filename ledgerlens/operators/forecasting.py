@@ -202,7 +202,12 @@ def holt_winters_fit(train: DataFrame, by: Sequence[str] = (), value: str = "y",
         row.update(model)
         return pd.DataFrame([row], columns=[f.name for f in schema.fields])
 
-    out = df.select(*keys, "t", value).groupBy(*keys).applyInPandas(fit_group, schema)
+    # Series are small in bytes but costly to fit, so spread them over the
+    # cluster's cores explicitly rather than letting adaptive execution pack
+    # them into a few partitions.
+    parallelism = df.sparkSession.sparkContext.defaultParallelism * 2
+    out = (df.select(*keys, "t", value).repartition(parallelism, *keys)
+           .groupBy(*keys).applyInPandas(fit_group, schema))
     return out if list(by) else out.drop("_series")
 
 

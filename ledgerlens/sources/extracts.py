@@ -114,12 +114,12 @@ def scan_extract_lines(lines: DataFrame, columns: Sequence[str] = REQUIRED_COLUM
     parsed = data.select(
         "file_name", "line_no",
         F.from_csv(F.col("line"), schema, options).alias("_rec"))
-    fields = F.array(*[F.col(f"_rec.f{i}") for i in range(width)])
     # One row per file: the header position of each wanted column (0 if absent).
     headers = file_headers(lines).select(
         "file_name", *[F.array_position("columns", F.lit(c)).cast("int").alias(f"_p_{c}") for c in columns])
-    bound = parsed.join(headers, "file_name")
-    return bound.select(
+    fields = parsed.select("file_name", "line_no",
+                           F.array(*[F.col(f"_rec.f{i}") for i in range(width)]).alias("_fields"))
+    bound = fields.join(headers, "file_name").select(
         "file_name", F.col("line_no").cast("int").alias("line_no"),
-        *[null_if_missing(F.when(F.col(f"_p_{c}") > 0, F.element_at(fields, F.col(f"_p_{c}")))).alias(c)
-          for c in columns])
+        *[F.when(F.col(f"_p_{c}") > 0, F.try_element_at("_fields", F.col(f"_p_{c}"))).alias(c) for c in columns])
+    return bound.withColumns({c: null_if_missing(c) for c in columns})
