@@ -115,21 +115,20 @@ def _grid_sse(y: np.ndarray, params: np.ndarray, period: int = PERIOD) -> tuple[
     trend[:, 2] = 1.0
     for j in range(period):
         season[:, 3 + j, j] = 1.0
-    a_mat = np.zeros((g, dim, dim))
-    c_vec = np.zeros((g, dim))
-    d_val = np.zeros(g)
+    errors = np.empty((y.shape[0], g, dim + 1))
     for t in range(y.shape[0]):
         j = t % period
-        pred = level + trend + season[:, :, j]
-        e = -pred
+        e = -(level + trend + season[:, :, j])
         e[:, 0] += y[t]
-        level = level + trend + alpha * e
-        trend = trend + ab * e
+        level += trend + alpha * e
+        trend += ab * e
         season[:, :, j] += gamma * e
-        basis = e[:, 1:]
-        a_mat += basis[:, :, None] * basis[:, None, :]
-        c_vec += basis * e[:, :1]
-        d_val += e[:, 0] ** 2
+        errors[t] = e
+    basis = errors[:, :, 1:]
+    data = errors[:, :, 0]
+    a_mat = np.einsum("tgi,tgj->gij", basis, basis)
+    c_vec = np.einsum("tgi,tg->gi", basis, data)
+    d_val = np.einsum("tg,tg->g", data, data)
     x0 = -np.einsum("gij,gj->gi", np.linalg.pinv(a_mat, rcond=1e-12), c_vec)
     sse = d_val + np.einsum("gi,gi->g", c_vec, x0)
     return x0, sse
@@ -159,8 +158,8 @@ def fit_holt_winters(y: np.ndarray, period: int = PERIOD) -> dict | None:
     scale = max(1.0, float(np.max(np.abs(y))))
     ys = y / scale
     best = None
-    grid = parameter_grid(0.1)
-    for step, radius in ((None, None), (0.02, 0.1), (0.005, 0.02)):
+    grid = parameter_grid(0.2)
+    for step, radius in ((None, None), (0.05, 0.1), (0.0125, 0.025)):
         if step is not None:
             grid = parameter_grid(step, tuple(best[0]), radius)
         x0, sse = _grid_sse(ys, grid, period)
@@ -205,9 +204,14 @@ def holt_winters_fit(train: DataFrame, by: Sequence[str] = (), value: str = "y",
     # Series are small in bytes but costly to fit, so spread them over the
     # cluster's cores explicitly rather than letting adaptive execution pack
     # them into a few partitions.
+    # An explicit bucket column with an explicit partition count: adaptive
+    # execution keeps such a repartition as it is, and grouping by (bucket,
+    # keys) reuses it without another shuffle.
     parallelism = df.sparkSession.sparkContext.defaultParallelism * 2
-    out = (df.select(*keys, "t", value).repartition(parallelism, *keys)
-           .groupBy(*keys).applyInPandas(fit_group, schema))
+    bucketed = df.select(*keys, "t", value).withColumn(
+        "_bucket", F.pmod(F.xxhash64(*keys), F.lit(parallelism)))
+    out = (bucketed.repartition(parallelism, "_bucket")
+           .groupBy("_bucket", *keys).applyInPandas(fit_group, schema))
     return out if list(by) else out.drop("_series")
 
 

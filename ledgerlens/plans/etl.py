@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,7 @@ from ledgerlens.functions.parsing import coerce_amount, coerce_label, coerce_tim
 from ledgerlens.operators import cleaning
 from ledgerlens.schema import REQUIRED_COLUMNS, STORED_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from ledgerlens.sources import extracts
-from ledgerlens.sources.tables import overwrite_table, read_table
+from ledgerlens.sources.tables import overwrite_table, read_table, validate_for_table
 from ledgerlens.session import run_folder
 
 log = logging.getLogger(__name__)
@@ -112,10 +112,21 @@ class LoadResult:
     rejected_files: dict[str, list[str]]
 
 
+def header_summary(lines: DataFrame) -> tuple[dict[str, list[str]], int]:
+    """Files whose header lacks a required column (with the names missing), and the widest header.
+
+    Reads only line 1 of each file: one small row per file.
+    """
+    headers = extracts.distinct_lines(lines.where(F.col("line_no") == 1))
+    rows = (extracts.missing_columns(headers)
+            .join(extracts.file_headers(headers).select("file_name", F.size("columns").alias("width")), "file_name")
+            .collect())
+    refused = {r["file_name"]: list(r["missing_columns"]) for r in rows if not r["is_valid"]}
+    return refused, max((int(r["width"]) for r in rows), default=0)
+
+
 def rejected_files(lines: DataFrame) -> dict[str, list[str]]:
-    """Files whose header lacks a required column, with the names missing (one small row per file)."""
-    bad = extracts.missing_columns(lines).where(~F.col("is_valid")).collect()
-    return {r["file_name"]: list(r["missing_columns"]) for r in bad}
+    return header_summary(lines)[0]
 
 
 def load_extract_lines(lines: DataFrame, table: str) -> LoadResult:
@@ -123,21 +134,28 @@ def load_extract_lines(lines: DataFrame, table: str) -> LoadResult:
 
     Files missing a required column are refused and load nothing; each is
     logged with the names it lacks. Then rows are cleaned and the first copy
-    of each id by (file_name, line_no) is kept.
+    of each id by (file_name, line_no) is kept. The rows extracted are counted
+    while the table is written, so the load reads its input once.
     """
     spark = lines.sparkSession
-    lines = extracts.distinct_lines(lines)
-    refused = rejected_files(lines)
+    refused, width = header_summary(lines)
     for name, missing in sorted(refused.items()):
         log.warning("extract file %s is missing required columns %s; it is not loaded", name, ", ".join(missing))
-    rows = extracts.scan_extract_lines(lines, REQUIRED_COLUMNS)
+    lines = extracts.distinct_lines(lines)
     if refused:
+        # One row per refused file, so the broadcast is bounded by the number of files.
         bad = spark.createDataFrame([(f,) for f in refused], "file_name string")
-        rows = rows.join(F.broadcast(bad), "file_name", "left_anti")
-    n_extracted = rows.count()
+        lines = lines.join(F.broadcast(bad), "file_name", "left_anti")
+    rows = extracts.scan_extract_lines(lines, REQUIRED_COLUMNS, width=max(width, len(REQUIRED_COLUMNS)))
+    extracted = Observation("extracted")
+    rows = rows.observe(extracted, F.count(F.lit(1)).alias("n"))
     cleaned = cleaning.clean_transactions(rows, order_by=["file_name", "line_no"])
     cleaned = cleaned.select(*[F.col(f.name).cast(f.dataType) for f in FILE_LOAD_SCHEMA.fields])
-    stored = overwrite_table(cleaned, table, FILE_LOAD_SCHEMA)
+    # Cleaning keeps one row per id by construction, so only the columns are checked here.
+    ordered = validate_for_table(cleaned, FILE_LOAD_SCHEMA, check_key=False)
+    ordered.write.mode("overwrite").parquet(table)
+    stored = spark.read.schema(FILE_LOAD_SCHEMA).parquet(table)
+    n_extracted = int(extracted.get.get("n", 0))
     n_loaded = stored.count()
     log.info("extracted %d rows, loaded %d", n_extracted, n_loaded)
     return LoadResult(stored, n_extracted, n_loaded, refused)
