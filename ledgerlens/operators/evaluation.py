@@ -367,8 +367,8 @@ def threshold_report(df: DataFrame, score: str = "score", label: str = "label")
 
 def _approx_fractions() -> list[float]:
     """Quantile positions: evenly spaced, plus ever finer ones toward the top scores."""
-    even = [i / 1000 for i in range(1, 1000)]
-    top = [1.0 - 10 ** (-x) for x in np.linspace(3.0, 6.0, 300)]
+    even = [i / 4000 for i in range(1, 4000)]
+    top = [1.0 - 10 ** (-x) for x in np.linspace(3.0, 6.0, 500)]
     return sorted(set(round(f, 12) for f in even + top if 0 < f < 1))
 
 
@@ -397,8 +397,7 @@ def approx_ranking_areas(df: DataFrame, score: str = "score", label: str = "labe
     auc = float(np.sum(neg * (tp_above + pos / 2.0)) / (P * N)) if P and N else None
     if P:
         mid = (tp_above + pos / 2.0 + 0.5) / np.maximum(tp_above + fp_above + (pos + neg) / 2.0 + 0.5, 1e-300)
-        mid = np.minimum(mid, 1.0)
-        ap = float(np.sum(pos * mid) / P)
+        ap = float(np.sum(pos * np.minimum(mid, 1.0)) / P)
     else:
         ap = None
     return {"roc_auc": auc, "pr_auc": ap}

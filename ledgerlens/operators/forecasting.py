@@ -262,3 +262,16 @@ def backtest(series: DataFrame, by: Sequence[str] = (), value: str = "y", fracti
     out = out.withColumn("improvement_pct",
                          F.when(F.col("baseline_mape") != 0, F.col("improvement_pct")))
     return out if by else out.drop("_series")
+
+
+def head_rows(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``order_by`` (a bounded top-n, not a full sort)."""
+    return df.orderBy(*order_by).limit(n)
+
+
+def tail_rows(series: DataFrame, by: Sequence[str] = (), k: int = 7) -> DataFrame:
+    """The last ``k`` points of each series by date."""
+    df, keys = _keys(series, by)
+    last = Window.partitionBy(*keys).orderBy(F.desc("date"))
+    out = df.withColumn("_r", F.row_number().over(last)).where(F.col("_r") <= k).drop("_r")
+    return out if list(by) else out.drop("_series")

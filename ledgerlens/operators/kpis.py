@@ -181,3 +181,13 @@ def formatted_totals(df: DataFrame) -> DataFrame:
         F.format_number(F.col("e"), 2).alias("total_expense"),
         F.format_number(F.col("r") - F.col("e"), 2).alias("net_cash_flow"),
     )
+
+
+def filter_by_type(df: DataFrame, type_value: str, type_col: str = "transaction_type") -> DataFrame:
+    """Rows whose type equals ``type_value`` exactly (case and spaces count)."""
+    return df.where(F.col(type_col) == F.lit(type_value))
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row with the number of rows, as a lazy aggregate."""
+    return df.groupBy().agg(F.count(F.lit(1)).alias("n_rows"))

@@ -62,3 +62,10 @@ def test_gaps_are_not_filled(spark):
     df = _series(spark).where(F.dayofmonth("date") != 10)
     split = fc.time_split(df).collect()
     assert len(split) == 34 and sorted(r["t"] for r in split) == list(range(34))
+
+
+def test_tail_and_head_rows(spark):
+    s = _series(spark, 20)
+    tail = sorted(r["y"] for r in fc.tail_rows(s, (), 7).collect())
+    assert tail == sorted(float(100 + 2 * t + PATTERN[t % 7]) for t in range(13, 20))
+    assert [r["y"] for r in fc.head_rows(s, ["date"], 2).collect()] == [91.0, 96.0]
