@@ -95,27 +95,56 @@ def parameter_grid(step: float = 0.1, centre: tuple[float, float, float] | None
     return pts[ok]
 
 
+def _initial_channels(lead: tuple[int, ...], period: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Level, trend and season arrays for the data channel and one channel per free initial value.
+
+    Shifting every season term up and the level down by the same amount
+    leaves every prediction unchanged, so the initial season terms are taken
+    to sum to zero: channel 3+j raises season term j and lowers the last one.
+    That leaves 2 + (period - 1) free values and a non-singular least-squares
+    problem.
+    """
+    dim = 1 + period
+    level = np.zeros(lead + (dim + 1,))
+    trend = np.zeros(lead + (dim + 1,))
+    season = np.zeros(lead + (dim + 1, period))
+    level[..., 1] = 1.0
+    trend[..., 2] = 1.0
+    for j in range(period - 1):
+        season[..., 3 + j, j] = 1.0
+        season[..., 3 + j, period - 1] = -1.0
+    return level, trend, season
+
+
+def _solve_initial(a_mat: np.ndarray, c_vec: np.ndarray, d_val: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least-squares free initial values and their SSE from the normal equations."""
+    dim = a_mat.shape[-1]
+    ridge = 1e-12 * np.trace(a_mat, axis1=-2, axis2=-1)[..., None, None] * np.eye(dim) + 1e-300 * np.eye(dim)
+    x0 = -np.linalg.solve(a_mat + ridge, c_vec[..., None])[..., 0]
+    sse = d_val + np.einsum("...i,...i->...", c_vec, x0)
+    return x0, sse
+
+
+def full_initial_state(x0: np.ndarray, period: int = PERIOD) -> np.ndarray:
+    """(level, trend, s_0 … s_{period-1}) from the free initial values."""
+    seasons = np.append(x0[2:], -np.sum(x0[2:]))
+    return np.concatenate([x0[:2], seasons])
+
+
 def _grid_sse(y: np.ndarray, params: np.ndarray, period: int = PERIOD) -> tuple[np.ndarray, np.ndarray]:
-    """For every parameter point: the least-squares initial state and its SSE.
+    """For every parameter point: the least-squares free initial values and their SSE.
 
-    Runs the recursion once per point on 1 + (2 + period) channels: the data
-    with a zero initial state, and each unit initial state with zero data. The
-    one-step errors are linear in the initial state, so the normal equations
-    give its optimum exactly.
+    Runs the recursion once per point on the data channel (zero initial state)
+    and one channel per free initial value (zero data). The one-step errors
+    are linear in the initial state, so the normal equations give its optimum
+    exactly.
     """
     g = params.shape[0]
-    dim = 2 + period
     alpha = params[:, 0][:, None]
     ab = (params[:, 0] * params[:, 1])[:, None]
     gamma = params[:, 2][:, None]
-    level = np.zeros((g, dim + 1))
-    trend = np.zeros((g, dim + 1))
-    season = np.zeros((g, dim + 1, period))
-    level[:, 1] = 1.0
-    trend[:, 2] = 1.0
-    for j in range(period):
-        season[:, 3 + j, j] = 1.0
-    errors = np.empty((y.shape[0], g, dim + 1))
+    level, trend, season = _initial_channels((g,), period)
+    errors = np.empty((y.shape[0],) + level.shape)
     for t in range(y.shape[0]):
         j = t % period
         e = -(level + trend + season[:, :, j])
@@ -126,12 +155,8 @@ def _grid_sse(y: np.ndarray, params: np.ndarray, period: int = PERIOD) -> tuple[
         errors[t] = e
     basis = errors[:, :, 1:]
     data = errors[:, :, 0]
-    a_mat = np.einsum("tgi,tgj->gij", basis, basis)
-    c_vec = np.einsum("tgi,tg->gi", basis, data)
-    d_val = np.einsum("tg,tg->g", data, data)
-    x0 = -np.einsum("gij,gj->gi", np.linalg.pinv(a_mat, rcond=1e-12), c_vec)
-    sse = d_val + np.einsum("gi,gi->g", c_vec, x0)
-    return x0, sse
+    return _solve_initial(np.einsum("tgi,tgj->gij", basis, basis), np.einsum("tgi,tg->gi", basis, data),
+                          np.einsum("tg,tg->g", data, data))
 
 
 def _run(y: np.ndarray, alpha: float, beta: float, gamma: float, x0: np.ndarray, period: int = PERIOD):
@@ -159,7 +184,7 @@ def fit_holt_winters(y: np.ndarray, period: int = PERIOD) -> dict | None:
     ys = y / scale
     best = None
     grid = parameter_grid(0.2)
-    for step, radius in ((None, None), (0.05, 0.1), (0.0125, 0.025)):
+    for step, radius in REFINEMENTS:
         if step is not None:
             grid = parameter_grid(step, tuple(best[0]), radius)
         x0, sse = _grid_sse(ys, grid, period)
@@ -168,11 +193,97 @@ def fit_holt_winters(y: np.ndarray, period: int = PERIOD) -> dict | None:
         if best is None or sse[i] <= best[2]:
             best = (grid[i], x0[i], float(sse[i]))
     (alpha, beta, gamma), x0, _ = best
-    level, trend, season, sse = _run(y, float(alpha), float(beta), float(gamma), x0 * scale, period)
+    level, trend, season, sse = _run(y, float(alpha), float(beta), float(gamma),
+                                     full_initial_state(x0) * scale, period)
     return {"alpha": float(alpha), "beta": float(beta), "gamma": float(gamma), "level": level,
             "trend": trend, "season": season, "sse": sse, "n_obs": int(y.shape[0])}
 
 
+REFINEMENTS = ((None, None), (0.05, 0.1), (0.0125, 0.025))
+# Working memory for one vectorised pass over several series, in float64 cells.
+_BATCH_CELLS = 8_000_000
+
+
+def _grid_sse_many(y: np.ndarray, mask: np.ndarray, params: np.ndarray,
+                   period: int = PERIOD) -> tuple[np.ndarray, np.ndarray]:
+    """``_grid_sse`` for S series at once: y and mask are (S, T), params (S, G, 3).
+
+    Points past a series' end have a zero mask, so their errors count for nothing.
+    """
+    s_n, g = params.shape[0], params.shape[1]
+    alpha = params[:, :, 0][:, :, None]
+    ab = (params[:, :, 0] * params[:, :, 1])[:, :, None]
+    gamma = params[:, :, 2][:, :, None]
+    level, trend, season = _initial_channels((s_n, g), period)
+    errors = np.empty((y.shape[1],) + level.shape)
+    for t in range(y.shape[1]):
+        j = t % period
+        e = -(level + trend + season[:, :, :, j])
+        e[:, :, 0] += y[:, t][:, None]
+        e *= mask[:, t][:, None, None]
+        level += trend + alpha * e
+        trend += ab * e
+        season[:, :, :, j] += gamma * e
+        errors[t] = e
+    basis = errors[..., 1:]
+    data = errors[..., 0]
+    return _solve_initial(np.einsum("tsgi,tsgj->sgij", basis, basis), np.einsum("tsgi,tsg->sgi", basis, data),
+                          np.einsum("tsg,tsg->sg", data, data))
+
+
+def _padded_grids(grids: list[np.ndarray]) -> np.ndarray:
+    g = max(len(x) for x in grids)
+    return np.stack([np.concatenate([x, np.repeat(x[:1], g - len(x), axis=0)]) for x in grids])
+
+
+def fit_holt_winters_many(series: list[np.ndarray], period: int = PERIOD) -> list[dict | None]:
+    """Fit many series with one vectorised recursion per group of similar length.
+
+    Gives the same model as ``fit_holt_winters`` for each series; None for
+    series under two full seasons.
+    """
+    results: list[dict | None] = [None] * len(series)
+    order = sorted((i for i, y in enumerate(series) if len(y) >= 2 * period), key=lambda i: len(series[i]))
+    start = 0
+    while start < len(order):
+        t_max = len(series[order[start]])
+        chunk = [order[start]]
+        while start + len(chunk) < len(order):
+            nxt = order[start + len(chunk)]
+            width = max(t_max, len(series[nxt]))
+            if width * (len(chunk) + 1) * 130 * 10 > _BATCH_CELLS:
+                break
+            chunk.append(nxt)
+            t_max = width
+        start += len(chunk)
+        ys = [np.asarray(series[i], dtype=np.float64) for i in chunk]
+        scales = np.array([max(1.0, float(np.max(np.abs(y)))) for y in ys])
+        y_mat = np.zeros((len(chunk), t_max))
+        mask = np.zeros((len(chunk), t_max))
+        for k, y in enumerate(ys):
+            y_mat[k, :len(y)] = y / scales[k]
+            mask[k, :len(y)] = 1.0
+        best: list = [None] * len(chunk)
+        grids = [parameter_grid(0.2)] * len(chunk)
+        for step, radius in REFINEMENTS:
+            if step is not None:
+                grids = [parameter_grid(step, tuple(best[k][0]), radius) for k in range(len(chunk))]
+            params = _padded_grids(grids)
+            x0, sse = _grid_sse_many(y_mat, mask, params, period)
+            sse = np.where(np.isfinite(sse), sse, np.inf)
+            for k in range(len(chunk)):
+                i = int(np.argmin(sse[k]))
+                if best[k] is None or sse[k, i] <= best[k][2]:
+                    best[k] = (params[k, i], x0[k, i], float(sse[k, i]))
+        for k, i in enumerate(chunk):
+            (alpha, beta, gamma), x0k, _ = best[k]
+            level, trend, season, sse_k = _run(ys[k], float(alpha), float(beta), float(gamma),
+                                               full_initial_state(x0k) * scales[k], period)
+            results[i] = {"alpha": float(alpha), "beta": float(beta), "gamma": float(gamma), "level": level,
+                          "trend": trend, "season": season, "sse": sse_k, "n_obs": int(len(ys[k]))}
+    return results
+
+
 def smoother_schema(series: DataFrame, keys: Sequence[str]) -> T.StructType:
     fields = [series.schema[k] for k in keys]
     return T.StructType(fields + [
@@ -183,35 +294,41 @@ def smoother_schema(series: DataFrame, keys: Sequence[str]) -> T.StructType:
     ])
 
 
-def holt_winters_fit(train: DataFrame, by: Sequence[str] = (), value: str = "y", period: int = PERIOD) -> DataFrame:
+def holt_winters_fit(train: DataFrame, by: Sequence[str] = (), value: str = "y", period: int = PERIOD,
+                     series_per_batch: int = 64) -> DataFrame:
     """Fit every series of ``train`` (rows with t and ``value``); one smoother row per series.
 
-    Series with fewer than two seasons of points are left out.
+    Series are assigned to batches of about ``series_per_batch`` by a hash of
+    their keys, so each Python call fits a bounded group of series (each at
+    most one point per day) in one vectorised pass. Series with fewer than two
+    seasons of points are left out.
     """
     df, keys = _keys(train, by)
     schema = smoother_schema(df, keys)
     names = list(keys)
-
-    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("t")
-        model = fit_holt_winters(pdf[value].to_numpy(dtype=np.float64), period)
-        if model is None:
-            return pd.DataFrame(columns=[f.name for f in schema.fields])
-        row = {k: pdf[k].iloc[0] for k in names}
-        row.update(model)
-        return pd.DataFrame([row], columns=[f.name for f in schema.fields])
-
-    # Series are small in bytes but costly to fit, so spread them over the
-    # cluster's cores explicitly rather than letting adaptive execution pack
-    # them into a few partitions.
-    # An explicit bucket column with an explicit partition count: adaptive
-    # execution keeps such a repartition as it is, and grouping by (bucket,
-    # keys) reuses it without another shuffle.
-    parallelism = df.sparkSession.sparkContext.defaultParallelism * 2
-    bucketed = df.select(*keys, "t", value).withColumn(
-        "_bucket", F.pmod(F.xxhash64(*keys), F.lit(parallelism)))
-    out = (bucketed.repartition(parallelism, "_bucket")
-           .groupBy("_bucket", *keys).applyInPandas(fit_group, schema))
+    columns = [f.name for f in schema.fields]
+    spark = df.sparkSession
+    n_series = df.select(*keys).distinct().count()
+    n_batches = max(1, -(-n_series // series_per_batch))
+    parallelism = min(n_batches, spark.sparkContext.defaultParallelism * 2)
+
+    def fit_batch(pdf: pd.DataFrame) -> pd.DataFrame:
+        groups = [g.sort_values("t") for _, g in pdf.groupby(names, sort=False, dropna=False)]
+        models = fit_holt_winters_many([g[value].to_numpy(dtype=np.float64) for g in groups], period)
+        rows = []
+        for g, model in zip(groups, models):
+            if model is not None:
+                row = {k: g[k].iloc[0] for k in names}
+                row.update(model)
+                rows.append(row)
+        return pd.DataFrame(rows, columns=columns)
+
+    # An explicit batch column and partition count: adaptive execution keeps
+    # such a repartition as it is, so the fits stay spread over the cores.
+    batched = df.select(*keys, "t", value).withColumn(
+        "_batch", F.pmod(F.xxhash64(*keys), F.lit(n_batches)))
+    out = (batched.repartition(parallelism, "_batch")
+           .groupBy("_batch").applyInPandas(fit_batch, schema))
     return out if list(by) else out.drop("_series")
 
 
