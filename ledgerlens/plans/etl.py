@@ -186,7 +186,7 @@ def required_columns_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 
-# ---- reference SQL (DuckDB over views named txn_raw and extract_lines) -----------
+# ---- the same results stated in SQL (DuckDB over views named txn_raw and extract_lines) -----------
 
 _TOKENS = ("'#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', "
            "'<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'")

@@ -77,7 +77,7 @@ def forecast_improvement(spark: SparkSession, tables: str) -> DataFrame:
     return forecast_backtest(spark, tables).select("baseline_mape", "ets_mape", "improvement_pct")
 
 
-# ---- reference SQL (DuckDB over a view named txn_ledger) -------------------------
+# ---- the same results stated in SQL (DuckDB over a view named txn_ledger) -------------------------
 
 _SERIES = """
 series AS (

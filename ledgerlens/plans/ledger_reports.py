@@ -137,7 +137,7 @@ def table_scan(spark: SparkSession, tables: str) -> DataFrame:
     return ledger(spark, tables, ["transaction_id", "transaction_date", "transaction_type", "amount"])
 
 
-# ---- reference SQL (DuckDB over a view named txn_ledger) -------------------------
+# ---- the same results stated in SQL (DuckDB over a view named txn_ledger) -------------------------
 # Each statement states what its report returns, independently of the Spark plan;
 # the tests run it on the same tables and compare.
 

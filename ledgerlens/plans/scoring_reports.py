@@ -72,7 +72,7 @@ def approx_ranking_metrics(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame([(a["roc_auc"], a["pr_auc"])], "roc_auc double, pr_auc double")
 
 
-# ---- reference SQL (DuckDB over a view named txn_ledger) -------------------------
+# ---- the same results stated in SQL (DuckDB over a view named txn_ledger) -------------------------
 
 _SCORES = """
 s AS (SELECT amount AS score, COALESCE(is_anomaly = 1, false) AS pos FROM txn_ledger WHERE amount IS NOT NULL),

@@ -47,7 +47,7 @@ def injected_ledger(spark: SparkSession, tables: str) -> DataFrame:
         "transaction_id", "factor", "amount", "is_anomaly")
 
 
-# ---- reference SQL (DuckDB over views named as the tables) ----------------------
+# ---- the same results stated in SQL (DuckDB over views named as the tables) ----------------------
 
 PROFILE_TABLES_SQL = """
 WITH cols AS (

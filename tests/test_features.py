@@ -74,3 +74,24 @@ def test_amount_ratio_uses_whole_history(spark):
     r = {x["transaction_id"]: x for x in feat.account_mean_amount(df).collect()}
     assert r["T1"]["mean_account_amount"] == 20.0
     assert math.isclose(r["T1"]["amount_ratio"], 10.0 / (20.0 + 1e-6))
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
+
+
+def test_features_shuffle_whole_rows_once_and_prune_the_scan(spark, root):
+    import os
+    from ledgerlens.plans import ledger_reports
+    plan = _plan(ledger_reports.anomaly_features(spark, os.path.join(root, "sf0.01")))
+    keyed = [line for line in plan.splitlines() if "hashpartitioning(account_id" in line and "_chunk" in line]
+    assert keyed, plan
+    assert "Window [" not in plan or "partitionBy()" not in plan.replace(" ", "")
+    scan = _plan(ledger_reports.cash_flow_totals(spark, os.path.join(root, "sf0.01")))
+    read_schema = [line for line in scan.splitlines() if "ReadSchema" in line]
+    assert read_schema and all("merchant" not in line for line in read_schema)

@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns the same rows as DuckDB running it."""
+"""Every report with an SQL statement of its result returns the same rows as DuckDB running it."""
 
 import os
 
@@ -65,7 +65,7 @@ SCALES = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("query,sql,key", CASES, ids=[c[0].__module__.split(".")[-1] + "." + c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, root, scale, query, sql, key):
+def test_matches_sql_statement(spark, root, scale, query, sql, key):
     folder = os.path.join(root, scale)
     actual = query(spark, folder).toPandas()
     expected = duck(folder).execute(sql).df()
