@@ -225,12 +225,18 @@ def pr_curve_points(df: DataFrame, score: str = "score", label: str = "label",
     fractions = [i / n_buckets for i in range(1, n_buckets)]
     qrow = s.agg(F.percentile_approx("score", fractions, 10000).alias("q")).first()
     qs = sorted(set(v for v in (qrow["q"] or []) if v is not None and not math.isnan(v)))
+    return _points_from_splits(s, qs)
+
+
+def _points_from_splits(s: DataFrame, qs: list[float]) -> DataFrame:
+    """Curve points of scored rows (score, pos) with buckets cut at the split values ``qs``."""
+    spark = s.sparkSession
     splits = [-math.inf] + qs + [math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="_b", handleInvalid="keep").transform(s)
     bucketed = bucketed.withColumn("bucket", F.col("_b").cast("int")).drop("_b")
     points = bucketed.groupBy("bucket", "score").agg(
         F.count_if("pos").alias("pos"), F.count_if(~F.col("pos")).alias("neg"))
-    # Exact totals per bucket: at most n_buckets rows.
+    # Exact totals per bucket: at most one row per split.
     totals = sorted((r["bucket"], int(r["p"]), int(r["n"])) for r in
                     points.groupBy("bucket").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).collect())
     above_p, above_n, offsets = 0, 0, []
@@ -238,7 +244,7 @@ def pr_curve_points(df: DataFrame, score: str = "score", label: str = "label",
         offsets.append((b, above_p, above_n))
         above_p += p
         above_n += n
-    # One row per bucket, so the broadcast is bounded by n_buckets.
+    # One row per bucket, so the broadcast is bounded by the number of splits.
     offsets_df = spark.createDataFrame(offsets, "bucket int, off_p bigint, off_n bigint")
     run = Window.partitionBy("bucket").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
     return points.join(F.broadcast(offsets_df), "bucket").select(
@@ -334,28 +340,66 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
+def _curve_summary(points: DataFrame, n_pos: int, target: float) -> dict:
+    """Precision-target threshold and both ranking areas in one pass over the curve points."""
+    prec = F.col("tp") / (F.col("tp") + F.col("fp"))
+    ok = prec >= F.lit(target)
+    r = points.agg(
+        F.sum(F.col("pos") * prec).alias("ap"),
+        F.sum(F.col("neg").cast("decimal(38,0)") * (2 * F.col("tp") - F.col("pos")).cast("decimal(38,0)")).alias("auc2"),
+        F.min_by(F.when(ok, F.struct("threshold", "tp", "fp")),
+                 F.when(ok, F.struct((-F.col("tp")).alias("k"), F.col("threshold")))).alias("target"),
+    ).first()
+    return {"ap": r["ap"], "auc2": r["auc2"], "target": r["target"]}
+
+
 def detection_report(df: DataFrame, score: str = "score", label: str = "label", steps: int = SWEEP_STEPS,
                      target: float = PRECISION_TARGET) -> dict:
     """Chosen threshold, confusion counts, precision, recall, F1 and both ranking areas.
 
-    The curve points are cached for the duration of the report because the
-    threshold choice and both areas read them.
+    Three passes over the scored rows: one aggregate for the counts, the range
+    and the bucket quantiles; one for the sweep histogram; one over the curve
+    points for the precision target and the areas. The confusion counts at the
+    chosen threshold are read off the sweep or the curve.
     """
-    summary = score_summary(df, score, label)
-    pts = pr_curve_points(df, score, label, summary=summary).persist()
-    try:
-        chosen = choose_threshold(df, score, label, steps, target, summary, pts)
-        areas = ranking_areas(df, score, label, summary, pts)
-    finally:
-        pts.unpersist()
-    c = confusion_counts(df, chosen["threshold"], score, label)
-    tp, fp, fn = c["tp"], c["fp"], c["fn"]
-    return {
-        "threshold": float(chosen["threshold"]), "threshold_type": chosen["threshold_type"],
-        "precision": _safe_ratio(tp, tp + fp), "recall": _safe_ratio(tp, tp + fn),
-        "f1": f1_from_counts(tp, fp, fn), "tn": c["tn"], "fp": fp, "fn": fn, "tp": tp,
-        "pr_auc": areas["pr_auc"], "roc_auc": areas["roc_auc"],
-    }
+    spark = df.sparkSession
+    s = _scored(df, score, label)
+    n_buckets = _bucket_count(spark)
+    fractions = [i / n_buckets for i in range(1, n_buckets)]
+    r = s.agg(F.count_if("pos").alias("p"), F.count_if(~F.col("pos")).alias("n"),
+              F.min("score").alias("lo"), F.max("score").alias("hi"),
+              F.percentile_approx("score", fractions, 10000).alias("q")).first()
+    summary = ScoreSummary(int(r["p"] or 0), int(r["n"] or 0), r["lo"], r["hi"])
+    P, N = summary.n_pos, summary.n_neg
+    if summary.lo is None:
+        return {"threshold": 0.0, "threshold_type": "f1", "precision": 0.0, "recall": 0.0, "f1": 0.0,
+                "tn": 0, "fp": 0, "fn": 0, "tp": 0, "pr_auc": None, "roc_auc": None}
+    rows = sweep_table(df, score, label, steps, summary)
+    best = best_f1_from_sweep(rows, summary, 0.0)
+    qs = sorted(set(v for v in (r["q"] or []) if v is not None and not math.isnan(v)))
+    pts = _points_from_splits(s, qs)
+    c = _curve_summary(pts, P, target)
+    pr_auc = float(c["ap"]) / P if P and c["ap"] is not None else None
+    roc = float(c["auc2"]) / (2.0 * P * N) if P and N and c["auc2"] is not None else None
+    tgt = c["target"]
+    tgt_recall = (tgt["tp"] / P) if (tgt is not None and P) else 0.0
+    if best["step"] is None:
+        counts = confusion_counts(df, 0.0, score, label)
+        best["recall"] = _safe_ratio(counts["tp"], counts["tp"] + counts["fn"]) if P else 0.0
+    if tgt is not None and tgt_recall > best["recall"]:
+        chosen, kind = float(tgt["threshold"]), "precision_target"
+        tp, fp = int(tgt["tp"]), int(tgt["fp"])
+    else:
+        chosen, kind = float(best["threshold"]), "f1"
+        if best["step"] is None:
+            tp, fp = counts["tp"], counts["fp"]
+        else:
+            step = rows[best["step"]]
+            tp, fp = step[2], step[3]
+    fn, tn = P - tp, N - fp
+    return {"threshold": chosen, "threshold_type": kind, "precision": _safe_ratio(tp, tp + fp),
+            "recall": _safe_ratio(tp, tp + fn), "f1": f1_from_counts(tp, fp, fn),
+            "tn": tn, "fp": fp, "fn": fn, "tp": tp, "pr_auc": pr_auc, "roc_auc": roc}
 
 
 def threshold_report(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
