@@ -129,16 +129,21 @@ def rejected_files(lines: DataFrame) -> dict[str, list[str]]:
     return header_summary(lines)[0]
 
 
-def load_extract_lines(lines: DataFrame, table: str) -> LoadResult:
+def load_extract_lines(lines: DataFrame, table: str, strict: bool = False) -> LoadResult:
     """Load extract lines into the table at ``table``, replacing all its rows.
 
     Files missing a required column are refused and load nothing; each is
-    logged with the names it lacks. Then rows are cleaned and the first copy
+    logged with the names it lacks. With ``strict`` the load fails instead,
+    raising ``MissingColumnsError`` that names the file and its missing
+    columns, before anything is written. Then rows are cleaned and the first copy
     of each id by (file_name, line_no) is kept. The rows extracted are counted
     while the table is written, so the load reads its input once.
     """
     spark = lines.sparkSession
     refused, width = header_summary(lines)
+    if strict and refused:
+        name = sorted(refused)[0]
+        raise cleaning.MissingColumnsError(refused[name], f"extract file {name}")
     for name, missing in sorted(refused.items()):
         log.warning("extract file %s is missing required columns %s; it is not loaded", name, ", ".join(missing))
     lines = extracts.distinct_lines(lines)
@@ -161,9 +166,9 @@ def load_extract_lines(lines: DataFrame, table: str) -> LoadResult:
     return LoadResult(stored, n_extracted, n_loaded, refused)
 
 
-def run_etl(spark: SparkSession, csv_folder: str, table: str) -> LoadResult:
+def run_etl(spark: SparkSession, csv_folder: str, table: str, strict: bool = False) -> LoadResult:
     """Load a folder of CSV extract files into the table at ``table``."""
-    return load_extract_lines(extracts.read_lines(spark, csv_folder), table)
+    return load_extract_lines(extracts.read_lines(spark, csv_folder), table, strict)
 
 
 def load_extract_table(spark: SparkSession, tables: str) -> DataFrame:

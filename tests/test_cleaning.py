@@ -157,3 +157,13 @@ def test_overwrite_refuses_bad_input_and_keeps_old_rows(spark):
     assert [r["transaction_id"] for r in spark.read.parquet(path).collect()] == ["T1"]
     again = overwrite_table(good, path)
     assert again.count() == 1
+
+
+def test_strict_load_of_invalid_file_fails_naming_columns(spark):
+    folder = tempfile.mkdtemp(prefix="extracts-")
+    _write(folder, "b.csv", NO_CHANNEL_CSV)
+    table = os.path.join(tempfile.mkdtemp(prefix="table-"), "transactions")
+    with pytest.raises(cleaning.MissingColumnsError) as err:
+        etl.run_etl(spark, folder, table, strict=True)
+    assert err.value.missing == ["channel"] and "b.csv" in str(err.value)
+    assert not os.path.exists(table)
