@@ -32,12 +32,12 @@ def table_scan(spark: SparkSession, path: str, columns: Sequence[str] | None = N
 
 
 def create_table(spark: SparkSession, path: str, schema: T.StructType = STORED_SCHEMA) -> DataFrame:
-    """Create an empty table at ``path`` if nothing is stored there yet; return it."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-        return spark.read.schema(schema).parquet(path)
+    """Create an empty table at ``path`` if nothing is stored there yet; return it.
+
+    Writing with mode ``ignore`` leaves an existing table as it is.
+    """
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 class LoadRejected(ValueError):
