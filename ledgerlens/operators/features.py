@@ -38,7 +38,7 @@ MAX_CHUNKS = 10_000
 
 def _mean_amount(value: str = "amount") -> Column:
     """Mean of a money column from an exact DECIMAL sum, independent of row order."""
-    return F.sum(F.col(value).cast("decimal(18,2)")).cast("double") / F.count(value)
+    return F.try_divide(F.sum(F.col(value).cast("decimal(18,2)")).cast("double"), F.count(value))
 
 
 def _order_number(df: DataFrame, order_by: Sequence[str]) -> Column:

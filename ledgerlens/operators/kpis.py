@@ -83,7 +83,7 @@ def daily_kpis(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "date",
         F.col("revenue_dec").cast("double").alias("total_revenue"),
         F.col("expense_dec").cast("double").alias("total_expense"),
-        (F.col("amount_dec").cast("double") / F.col("n_amounts")).alias("avg_transaction_value"),
+        F.try_divide(F.col("amount_dec").cast("double"), F.col("n_amounts")).alias("avg_transaction_value"),
         "anomaly_count",
     )
 
@@ -140,7 +140,7 @@ def account_summary(df: DataFrame, account: str = "account_id") -> DataFrame:
         F.col("n_rows").cast("bigint").alias("n_rows"),
         F.col("_rev").cast("double").alias("total_revenue"),
         F.col("_exp").cast("double").alias("total_expense"),
-        (F.col("_amt").cast("double") / F.col("_n_amt")).alias("mean_amount"),
+        F.try_divide(F.col("_amt").cast("double"), F.col("_n_amt")).alias("mean_amount"),
         F.col("n_days").cast("bigint").alias("n_days"),
         F.col("max_txn_per_day").cast("bigint").alias("max_txn_per_day"),
         F.col("anomaly_count").cast("bigint").alias("anomaly_count"),
@@ -164,7 +164,7 @@ def kpi_report(df: DataFrame, n_days: int = 5) -> DataFrame:
         "date",
         F.col("revenue_dec").cast("double").alias("day_revenue"),
         F.col("expense_dec").cast("double").alias("day_expense"),
-        (F.col("amount_dec").cast("double") / F.col("n_amounts")).alias("avg_transaction_value"),
+        F.try_divide(F.col("amount_dec").cast("double"), F.col("n_amounts")).alias("avg_transaction_value"),
         "anomaly_count",
         F.lit(rev).cast(MONEY).cast("double").alias("total_revenue"),
         F.lit(exp).cast(MONEY).cast("double").alias("total_expense"),

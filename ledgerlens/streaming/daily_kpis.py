@@ -43,7 +43,7 @@ def _kpi_rows(updated: DataFrame) -> DataFrame:
         "date",
         F.coalesce("revenue_dec", zero).cast("double").alias("total_revenue"),
         F.coalesce("expense_dec", zero).cast("double").alias("total_expense"),
-        (F.col("amount_dec").cast("double") / F.col("n_amounts")).alias("avg_transaction_value"),
+        F.try_divide(F.col("amount_dec").cast("double"), F.col("n_amounts")).alias("avg_transaction_value"),
         F.col("anomaly_sum").cast("bigint").alias("anomaly_count"))
 
 
