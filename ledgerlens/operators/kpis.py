@@ -191,3 +191,49 @@ def filter_by_type(df: DataFrame, type_value: str, type_col: str = "transaction_
 def row_count(df: DataFrame) -> DataFrame:
     """One row with the number of rows, as a lazy aggregate."""
     return df.groupBy().agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def monthly_kpis(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per (by…, calendar month): revenue, expense, net cash flow, mean amount and labelled anomalies.
+
+    ``month`` is the first day of the month; rows with a null ``by`` value are left out.
+    """
+    by = list(by)
+    src = _non_null(df, by).withColumn("month", F.trunc(calendar_date("transaction_date"), "month"))
+    agg = src.groupBy(*by, "month").agg(
+        typed_sum(CREDIT).alias("_rev"), typed_sum(DEBIT).alias("_exp"),
+        F.sum(money("amount")).alias("_amt"), F.count("amount").alias("_n"),
+        F.count(F.lit(1)).alias("n_rows"), F.sum("is_anomaly").cast("bigint").alias("anomaly_count"))
+    return agg.select(
+        *by, "month",
+        F.col("_rev").cast("double").alias("total_revenue"),
+        F.col("_exp").cast("double").alias("total_expense"),
+        (F.col("_rev") - F.col("_exp")).cast("double").alias("net_cash_flow"),
+        F.try_divide(F.col("_amt").cast("double"), F.col("_n")).alias("avg_transaction_value"),
+        F.col("n_rows").cast("bigint").alias("n_rows"),
+        "anomaly_count",
+    )
+
+
+def merchant_profile(df: DataFrame, merchant: str = "merchant", account: str = "account_id") -> DataFrame:
+    """One row per merchant (exact text, nulls left out): rows, distinct accounts, mean amount, labelled anomalies.
+
+    Distinct accounts are counted exactly from a (merchant, account) aggregate,
+    so a merchant used by every account costs one partial aggregate, not a set
+    held in one task.
+    """
+    src = df.where(F.col(merchant).isNotNull())
+    pairs = src.groupBy(merchant, account).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum(money("amount")).alias("_amt"), F.count("amount").alias("_n"),
+        F.sum("is_anomaly").alias("_anom"))
+    agg = pairs.groupBy(merchant).agg(
+        F.sum("_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_accounts"),
+        F.sum("_amt").alias("_amt"), F.sum("_n").alias("_n"), F.sum("_anom").alias("_anom"))
+    return agg.select(
+        merchant,
+        F.col("n_rows").cast("bigint").alias("n_rows"),
+        F.col("n_accounts").cast("bigint").alias("n_accounts"),
+        F.try_divide(F.col("_amt").cast("double"), F.col("_n")).alias("mean_amount"),
+        F.col("_anom").cast("bigint").alias("anomaly_count"),
+        F.try_divide(F.col("_anom").cast("double"), F.col("n_rows")).alias("anomaly_rate"),
+    )

@@ -39,6 +39,21 @@ def forecast_backtest_by_category(spark: SparkSession, tables: str) -> DataFrame
     return _backtest(spark, tables, ["category"])
 
 
+def forecast_backtest_by_channel(spark: SparkSession, tables: str) -> DataFrame:
+    """The net-cash-flow backtest per sales channel (exact text; null channels left out)."""
+    return _backtest(spark, tables, ["channel"])
+
+
+def holt_winters_fit_by_account(spark: SparkSession, tables: str) -> DataFrame:
+    """Fit and store one smoother per account with at least two seasons of training days."""
+    split = fc.time_split(net_cash_flow_series(spark, tables, ["account_id"]), ["account_id"])
+    model = fc.holt_winters_fit(split.where(F.col("is_train") & (F.col("n_train") >= fc.MIN_TRAIN)),
+                                ["account_id"])
+    path = f"{run_folder(spark, 'holt_winters_by_account')}/model"
+    model.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def time_split(spark: SparkSession, tables: str) -> DataFrame:
     split = fc.time_split(net_cash_flow_series(spark, tables))
     return split.select("date", F.col("y").alias("net_cash_flow"), "t", "is_train")

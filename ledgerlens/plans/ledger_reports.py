@@ -66,6 +66,16 @@ def formatted_kpi_summary(spark: SparkSession, tables: str) -> DataFrame:
     return kpis.formatted_totals(ledger(spark, tables, ["transaction_type", "amount"]))
 
 
+def monthly_kpis_by_region(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly revenue, expense, net cash flow, mean amount, row count and labelled anomalies per region."""
+    return kpis.monthly_kpis(ledger(spark, tables, ["region"] + KPI_COLUMNS), by=["region"])
+
+
+def merchant_risk_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per merchant: activity, reach across accounts, mean amount and the share of labelled anomalies."""
+    return kpis.merchant_profile(ledger(spark, tables, ["merchant", "account_id", "amount", "is_anomaly"]))
+
+
 def account_summary(spark: SparkSession, tables: str) -> DataFrame:
     return kpis.account_summary(ledger(spark, tables, ["account_id"] + KPI_COLUMNS))
 
@@ -343,3 +353,22 @@ FROM f
 """
 
 TABLE_SCAN_SQL = "SELECT transaction_id, transaction_date, transaction_type, amount FROM txn_ledger"
+
+MONTHLY_KPIS_BY_REGION_SQL = f"""
+SELECT region, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+       CAST({_REVENUE} AS DOUBLE) AS total_revenue,
+       CAST({_EXPENSE} AS DOUBLE) AS total_expense,
+       CAST({_REVENUE} - {_EXPENSE} AS DOUBLE) AS net_cash_flow,
+       {_MEAN} AS avg_transaction_value,
+       COUNT(*) AS n_rows,
+       CAST(SUM(is_anomaly) AS BIGINT) AS anomaly_count
+FROM txn_ledger WHERE region IS NOT NULL GROUP BY 1, 2
+"""
+
+MERCHANT_RISK_PROFILE_SQL = f"""
+SELECT merchant, COUNT(*) AS n_rows, COUNT(DISTINCT account_id) AS n_accounts,
+       {_MEAN} AS mean_amount,
+       CAST(SUM(is_anomaly) AS BIGINT) AS anomaly_count,
+       CAST(SUM(is_anomaly) AS DOUBLE) / COUNT(*) AS anomaly_rate
+FROM txn_ledger WHERE merchant IS NOT NULL GROUP BY merchant
+"""

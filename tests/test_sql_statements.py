@@ -31,6 +31,8 @@ CASES = [
     (lr.rolling_zscore_time_order, lr.ROLLING_ZSCORE_TIME_ORDER_SQL, ["transaction_id"]),
     (lr.anomaly_features, lr.ANOMALY_FEATURES_SQL, ["transaction_id"]),
     (lr.table_scan, lr.TABLE_SCAN_SQL, ["transaction_id"]),
+    (lr.monthly_kpis_by_region, lr.MONTHLY_KPIS_BY_REGION_SQL, ["region", "month"]),
+    (lr.merchant_risk_profile, lr.MERCHANT_RISK_PROFILE_SQL, ["merchant"]),
     (sr.confusion_matrix, sr.CONFUSION_MATRIX_SQL, None),
     (sr.precision_recall_f1, sr.PRECISION_RECALL_F1_SQL, None),
     (sr.flag_anomalies, sr.FLAG_ANOMALIES_SQL, ["transaction_id"]),
