@@ -320,3 +320,52 @@ SELECT file_name, list_sort(list_filter(r, lambda x: NOT list_contains(c, x))) A
        len(list_filter(r, lambda x: NOT list_contains(c, x))) = 0 AS is_valid
 FROM cols, req
 """
+
+# Fields of a CSV line with a comma put in front: after each comma, a double-quoted field
+# (doubled quotes inside) or text up to the next comma.
+_CSV_FIELD = ',("(?:[^"]|"")*"|[^,]*)'
+
+_SCANNED = f"""
+lines AS (SELECT DISTINCT file_name, line_no, line FROM extract_lines),
+headers AS (
+  SELECT file_name,
+         list_transform(string_split(line, ','), lambda x: lower(regexp_replace(x, '^\\s+|\\s+$', '', 'g'))) AS cols
+  FROM lines WHERE line_no = 1),
+split AS (
+  SELECT l.file_name, l.line_no, h.cols,
+         list_transform(regexp_extract_all(',' || l.line, '{_CSV_FIELD}', 1),
+                        lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:len(f) - 1], '""', '"') ELSE f END) AS f
+  FROM lines l JOIN headers h USING (file_name)
+  WHERE l.line_no > 1 AND l.line <> ''),
+scanned AS (
+  SELECT file_name, CAST(line_no AS INTEGER) AS line_no,
+""" + ",\n".join(
+    f"         CASE WHEN coalesce(list_position(cols, '{c}'), 0) > 0 THEN f[list_position(cols, '{c}')] END AS raw_{c}"
+    for c in REQUIRED_COLUMNS) + """
+  FROM split),
+bound AS (
+  SELECT file_name, line_no,
+""" + ",\n".join(f"         {_present('raw_' + c)} AS {c}" for c in REQUIRED_COLUMNS) + """
+  FROM scanned)"""
+
+CSV_SCAN_SQL = f"""
+WITH {_SCANNED}
+SELECT file_name, line_no, {', '.join(REQUIRED_COLUMNS)} FROM bound
+"""
+
+RUN_ETL_SQL = f"""
+WITH {_SCANNED},
+complete AS (
+  SELECT file_name FROM headers
+  WHERE len(list_filter({list(REQUIRED_COLUMNS)}, lambda x: NOT list_contains(cols, x))) = 0),
+typed AS (
+  SELECT file_name, line_no, transaction_id, {_ts('transaction_date')} AS transaction_date, account_id,
+         transaction_type, {_num('amount')} AS amount, merchant, category, region, channel,
+         {_label('is_anomaly')} AS is_anomaly
+  FROM bound WHERE file_name IN (SELECT file_name FROM complete)),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY transaction_id ORDER BY file_name, line_no) AS copy_no
+  FROM typed
+  WHERE transaction_id IS NOT NULL AND transaction_date IS NOT NULL AND account_id IS NOT NULL AND amount IS NOT NULL)
+SELECT {', '.join(REQUIRED_COLUMNS)}, file_name, line_no FROM ranked WHERE copy_no = 1
+"""

@@ -58,6 +58,8 @@ CASES = [
     (etl.rejected_raw_rows, etl.ETL_REJECTED_ROWS_SQL, ["row_seq"]),
     (etl.load_counts_per_file, etl.ETL_ROW_COUNTS_SQL, ["source_file"]),
     (etl.header_report, etl.NORMALIZE_COLUMNS_SQL, ["file_name", "position"]),
+    (etl.scan_extracts, etl.CSV_SCAN_SQL, ["file_name", "line_no"]),
+    (etl.load_extract_table, etl.RUN_ETL_SQL, ["transaction_id"]),
     (etl.required_columns_report, etl.REQUIRE_COLUMNS_SQL, ["file_name"]),
     (tables.profile, tables.PROFILE_TABLES_SQL, ["table_name", "position"]),
 ]
