@@ -143,7 +143,7 @@ def rolling_stats(df: DataFrame, n: int = 10, order_by: Sequence[str] = ("row_se
     o = _order_number(df, order_by)
     k = F.least(F.lit(max_chunks).cast("bigint"), F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("bigint"))
     span = (F.col("_omax") - F.col("_omin") + F.lit(1)).cast("double")
-    chunk = F.when(k <= 1, F.lit(0).cast("bigint")).otherwise(
+    chunk = F.when((k <= 1) | o.isNull(), F.lit(0).cast("bigint")).otherwise(
         F.least(k - 1, F.floor((o - F.col("_omin")).cast("double") / span * k).cast("bigint")))
     chunked = df.withColumn("_k", k).withColumn("_chunk", chunk)
 
@@ -156,8 +156,9 @@ def rolling_stats(df: DataFrame, n: int = 10, order_by: Sequence[str] = ("row_se
         "_rn": F.row_number().over(ordered),
         "_cnt": F.count(F.lit(1)).over(whole),
     })
-    head = (F.col("_k") > 1) & (F.col("_chunk") > 0) & (F.col("_rn") <= n - 1)
-    tail = (F.col("_k") > 1) & (F.col("_cnt") - F.col("_rn") < n - 1)
+    # Null ordering values fall in chunk 0 with the account's other early rows.
+    head = F.coalesce((F.col("_k") > 1) & (F.col("_chunk") > 0) & (F.col("_rn") <= n - 1), F.lit(False))
+    tail = F.coalesce((F.col("_k") > 1) & (F.col("_cnt") - F.col("_rn") < n - 1), F.lit(False))
 
     # The first rows of every later chunk and the last rows of every chunk of
     # the large accounts: at most 2(n-1) rows per chunk, so one account's edges

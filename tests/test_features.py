@@ -95,3 +95,11 @@ def test_features_shuffle_whole_rows_once_and_prune_the_scan(spark, root):
     scan = _plan(ledger_reports.cash_flow_totals(spark, os.path.join(root, "sf0.01")))
     read_schema = [line for line in scan.splitlines() if "ReadSchema" in line]
     assert read_schema and all("merchant" not in line for line in read_schema)
+
+
+def test_null_order_values_are_kept_when_accounts_are_chunked(spark):
+    rows = [("HOT", None if i % 50 == 0 else i, float(i % 7)) for i in range(400)]
+    df = spark.createDataFrame(rows, "account_id string, row_seq bigint, amount double")
+    whole = feat.rolling_stats(df, 10, ["row_seq"], chunk_rows=10 ** 9).count()
+    chunked = feat.rolling_stats(df, 10, ["row_seq"], chunk_rows=30).count()
+    assert whole == chunked == 400
