@@ -59,11 +59,6 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
     return df
 
 
-def null_missing_tokens(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Replace missing-value tokens and empty text with null in the string columns."""
-    columns = list(columns) if columns is not None else [
-        f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    return df.withColumns({c: null_if_missing(c) for c in columns})
 
 
 def coerce_transactions(df: DataFrame) -> DataFrame:

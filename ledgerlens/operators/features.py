@@ -65,9 +65,6 @@ def account_stats(df: DataFrame, key: str = "account_id", value: str = "amount",
     )
 
 
-def with_account_stats(df: DataFrame, key: str = "account_id", value: str = "amount",
-                       order_by: Sequence[str] = ("row_seq",)) -> DataFrame:
-    return df.join(account_stats(df, key, value, order_by), key, "left")
 
 
 def account_txn_count(df: DataFrame, key: str = "account_id", value: str = "amount") -> DataFrame:

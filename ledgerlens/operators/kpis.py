@@ -111,10 +111,6 @@ def daily_net_cash_flow(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return agg.select(*by, "date", (F.col("_c") - F.col("_d")).cast("double").alias("net_cash_flow"))
 
 
-def account_daily_counts_table(df: DataFrame, account: str = "account_id") -> DataFrame:
-    """Transactions per account per calendar day: (account, txn_date, txn_per_day)."""
-    return (df.select(account, calendar_date("transaction_date").alias("txn_date"))
-            .groupBy(account, "txn_date").agg(F.count(F.lit(1)).alias("txn_per_day")))
 
 
 def account_summary(df: DataFrame, account: str = "account_id") -> DataFrame:

@@ -77,9 +77,3 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job, under the shared root."""
     return f"{shared_root(spark)}/ledgerlens-runs/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_root(spark)}/checkpoints")

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import null_if_missing
-from ledgerlens.operators.cleaning import MissingColumnsError
 from ledgerlens.schema import REQUIRED_COLUMNS
 
 LINE_COLUMNS = ["file_name", "line_no", "line"]
@@ -83,11 +82,6 @@ def missing_columns(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS
     ).withColumn("is_valid", F.size("missing_columns") == 0)
 
 
-def assert_files_valid(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> None:
-    """Raise ``MissingColumnsError`` for the first file whose header lacks a required column."""
-    bad = missing_columns(lines, required).where(~F.col("is_valid")).orderBy("file_name").limit(1).collect()
-    if bad:
-        raise MissingColumnsError(bad[0]["missing_columns"], f"extract file {bad[0]['file_name']}")
 
 
 def _width(lines: DataFrame) -> int:

@@ -167,3 +167,9 @@ def test_strict_load_of_invalid_file_fails_naming_columns(spark):
         etl.run_etl(spark, folder, table, strict=True)
     assert err.value.missing == ["channel"] and "b.csv" in str(err.value)
     assert not os.path.exists(table)
+
+
+def test_type_filter_and_row_count(spark):
+    df = spark.createDataFrame([("credit",), ("Credit",), ("debit ",), (None,), ("credit",)], "transaction_type string")
+    assert kpis.filter_by_type(df, "credit").count() == 2
+    assert kpis.row_count(df).first()["n_rows"] == 5
