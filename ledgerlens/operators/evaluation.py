@@ -207,8 +207,16 @@ def best_f1_threshold(df: DataFrame, score: str = "score", label: str = "label",
 
 # ---- the exact precision-recall curve ---------------------------------------
 
-def _bucket_count(spark) -> int:
-    return int(min(4096, max(8, 4 * spark.sparkContext.defaultParallelism)))
+ROWS_PER_BUCKET = 5_000_000
+MAX_BUCKETS = 20_000
+
+
+def _bucket_count(spark, n_rows: int | None = None) -> int:
+    """Score buckets for the curve: enough for every core, and about 5 million rows each at most."""
+    base = max(8, 4 * spark.sparkContext.defaultParallelism)
+    if n_rows:
+        base = max(base, -(-n_rows // ROWS_PER_BUCKET))
+    return int(min(MAX_BUCKETS, base))
 
 
 def pr_curve_points(df: DataFrame, score: str = "score", label: str = "label",
@@ -221,7 +229,8 @@ def pr_curve_points(df: DataFrame, score: str = "score", label: str = "label",
     """
     spark = df.sparkSession
     s = _scored(df, score, label)
-    n_buckets = n_buckets or _bucket_count(spark)
+    n_rows = (summary.n_pos + summary.n_neg) if summary is not None else None
+    n_buckets = n_buckets or _bucket_count(spark, n_rows)
     fractions = [i / n_buckets for i in range(1, n_buckets)]
     qrow = s.agg(F.percentile_approx("score", fractions, 10000).alias("q")).first()
     qs = sorted(set(v for v in (qrow["q"] or []) if v is not None and not math.isnan(v)))
@@ -357,26 +366,24 @@ def detection_report(df: DataFrame, score: str = "score", label: str = "label",
                      target: float = PRECISION_TARGET) -> dict:
     """Chosen threshold, confusion counts, precision, recall, F1 and both ranking areas.
 
-    Three passes over the scored rows: one aggregate for the counts, the range
-    and the bucket quantiles; one for the sweep histogram; one over the curve
-    points for the precision target and the areas. The confusion counts at the
+    A few aggregate passes over the scored rows: the counts and range; the
+    bucket quantiles, sized by the row count; the sweep histogram; the curve
+    points, with the precision target and both areas in one pass over them. The confusion counts at the
     chosen threshold are read off the sweep or the curve.
     """
     spark = df.sparkSession
     s = _scored(df, score, label)
-    n_buckets = _bucket_count(spark)
-    fractions = [i / n_buckets for i in range(1, n_buckets)]
-    r = s.agg(F.count_if("pos").alias("p"), F.count_if(~F.col("pos")).alias("n"),
-              F.min("score").alias("lo"), F.max("score").alias("hi"),
-              F.percentile_approx("score", fractions, 10000).alias("q")).first()
-    summary = ScoreSummary(int(r["p"] or 0), int(r["n"] or 0), r["lo"], r["hi"])
+    summary = score_summary(df, score, label)
     P, N = summary.n_pos, summary.n_neg
     if summary.lo is None:
         return {"threshold": 0.0, "threshold_type": "f1", "precision": 0.0, "recall": 0.0, "f1": 0.0,
                 "tn": 0, "fp": 0, "fn": 0, "tp": 0, "pr_auc": None, "roc_auc": None}
     rows = sweep_table(df, score, label, steps, summary)
     best = best_f1_from_sweep(rows, summary, 0.0)
-    qs = sorted(set(v for v in (r["q"] or []) if v is not None and not math.isnan(v)))
+    n_buckets = _bucket_count(spark, P + N)
+    fractions = [i / n_buckets for i in range(1, n_buckets)]
+    q = s.agg(F.percentile_approx("score", fractions, 10000).alias("q")).first()["q"]
+    qs = sorted(set(v for v in (q or []) if v is not None and not math.isnan(v)))
     pts = _points_from_splits(s, qs)
     c = _curve_summary(pts, P, target)
     pr_auc = float(c["ap"]) / P if P and c["ap"] is not None else None

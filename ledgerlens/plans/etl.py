@@ -146,7 +146,8 @@ def load_extract_lines(lines: DataFrame, table: str, strict: bool = False) -> Lo
         raise cleaning.MissingColumnsError(refused[name], f"extract file {name}")
     for name, missing in sorted(refused.items()):
         log.warning("extract file %s is missing required columns %s; it is not loaded", name, ", ".join(missing))
-    lines = extracts.distinct_lines(lines)
+    # Identical re-sent lines need no shuffle of their own: they become identical
+    # rows, which the first-copy step collapses together with other repeats.
     if refused:
         # One row per refused file, so the broadcast is bounded by the number of files.
         bad = spark.createDataFrame([(f,) for f in refused], "file_name string")
