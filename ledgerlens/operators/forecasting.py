@@ -295,7 +295,7 @@ def smoother_schema(series: DataFrame, keys: Sequence[str]) -> T.StructType:
 
 
 def holt_winters_fit(train: DataFrame, by: Sequence[str] = (), value: str = "y", period: int = PERIOD,
-                     series_per_batch: int = 64) -> DataFrame:
+                     series_per_batch: int = 8) -> DataFrame:
     """Fit every series of ``train`` (rows with t and ``value``); one smoother row per series.
 
     Series are assigned to batches of about ``series_per_batch`` by a hash of
