@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, kpis
@@ -40,8 +42,9 @@ def test_streaming_daily_kpis_equal_batch(spark, root):
         assert all(abs(x - y) <= 1e-9 * max(1.0, abs(y)) for x, y in zip(a[1:4], b[1:4]))
 
 
-def test_streaming_etl_equals_batch_clean(spark, root):
-    src = read_table(spark, os.path.join(root, "sf0.001"), "txn_raw")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_streaming_etl_equals_batch_clean(spark, root, scale):
+    src = read_table(spark, os.path.join(root, scale), "txn_raw")
     table = _run_in_two_phases(spark, src, etl.run_etl_stream)
     got = sorted(tuple(r) for r in etl.read_stream_table(spark, table).collect())
     want_df = cleaning.clean_transactions(src)
