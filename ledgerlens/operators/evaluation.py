@@ -431,7 +431,8 @@ def approx_ranking_areas(df: DataFrame, score: str = "score", label: str = "labe
     AUC; pairs in one bin with different scores also count half, so the AUC
     error is at most half the largest bin's share of negatives. Within a bin,
     precision is taken at the bin's midpoint; the bins get finer toward the
-    top scores, where precision changes fastest.
+    top scores, where precision changes fastest. Both areas are null when
+    either class is absent.
     """
     s = _scored(df, score, label)
     q = s.agg(F.percentile_approx("score", _approx_fractions(), 100000).alias("q")).first()["q"] or []
@@ -446,7 +447,7 @@ def approx_ranking_areas(df: DataFrame, score: str = "score", label: str = "labe
     tp_above = np.concatenate([[0.0], np.cumsum(pos)[:-1]])
     fp_above = np.concatenate([[0.0], np.cumsum(neg)[:-1]])
     auc = float(np.sum(neg * (tp_above + pos / 2.0)) / (P * N)) if P and N else None
-    if P:
+    if P and N:
         mid = (tp_above + pos / 2.0 + 0.5) / np.maximum(tp_above + fp_above + (pos + neg) / 2.0 + 0.5, 1e-300)
         ap = float(np.sum(pos * np.minimum(mid, 1.0)) / P)
     else:

@@ -83,3 +83,9 @@ def test_flag_counts_equality(spark):
     assert [r["predicted_anomaly"] for r in ev.flag_anomalies(df, 2.0).orderBy("score").collect()] == [0, 1, 1]
     c = ev.confusion_matrix(df, 2.0).first()
     assert (c["tn"], c["fp"], c["fn"], c["tp"]) == (1, 0, 0, 2)
+
+
+def test_approximate_areas_are_null_without_both_classes(spark):
+    only_pos = ev.approx_ranking_areas(_df(spark, [0.1, 0.5, 0.9], [1, 1, 1]))
+    only_neg = ev.approx_ranking_areas(_df(spark, [0.1, 0.5, 0.9], [0, 0, 0]))
+    assert only_pos == {"roc_auc": None, "pr_auc": None} and only_neg == {"roc_auc": None, "pr_auc": None}
