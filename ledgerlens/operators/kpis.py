@@ -150,7 +150,7 @@ def kpi_report(df: DataFrame, n_days: int = 5) -> DataFrame:
     totals are a single row, fetched once and attached as literals, and only
     ``n_days`` daily rows are ever ordered.
     """
-    daily = daily_kpi_aggregates(df).persist()
+    daily = daily_kpi_aggregates(df)
     row = daily.agg(
         F.coalesce(F.sum("revenue_dec"), F.lit(0).cast(MONEY)).alias("rev"),
         F.coalesce(F.sum("expense_dec"), F.lit(0).cast(MONEY)).alias("exp"),
