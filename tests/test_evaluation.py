@@ -89,3 +89,16 @@ def test_approximate_areas_are_null_without_both_classes(spark):
     only_pos = ev.approx_ranking_areas(_df(spark, [0.1, 0.5, 0.9], [1, 1, 1]))
     only_neg = ev.approx_ranking_areas(_df(spark, [0.1, 0.5, 0.9], [0, 0, 0]))
     assert only_pos == {"roc_auc": None, "pr_auc": None} and only_neg == {"roc_auc": None, "pr_auc": None}
+
+
+def test_sweep_with_equal_scores_and_negative_range(spark):
+    rows = ev.sweep_table(_df(spark, [2.5] * 5, [1, 0, 1, 0, 0]))
+    assert len(rows) == 1000 and all(r[1] == 2.5 and (r[2], r[3], r[4]) == (2, 3, 0) for r in rows)
+    rng = np.random.default_rng(11)
+    scores = list(np.round(rng.normal(-50, 400, 300), 2)) + [-1e6, 1e6]
+    labels = list(rng.integers(0, 2, 302))
+    got = ev.sweep_table(_df(spark, scores, labels))
+    s, pos = np.array(scores), np.array(labels) == 1
+    for step, thr, tp, fp, fn, f1 in got:
+        pred = s >= thr
+        assert (tp, fp) == (int((pred & pos).sum()), int((pred & ~pos).sum()))
