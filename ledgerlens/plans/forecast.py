@@ -44,6 +44,11 @@ def forecast_backtest_by_channel(spark: SparkSession, tables: str) -> DataFrame:
     return _backtest(spark, tables, ["channel"])
 
 
+def forecast_backtest_by_region_and_channel(spark: SparkSession, tables: str) -> DataFrame:
+    """The net-cash-flow backtest per (region, channel) series; null keys left out."""
+    return _backtest(spark, tables, ["region", "channel"])
+
+
 def holt_winters_fit_by_account(spark: SparkSession, tables: str) -> DataFrame:
     """Fit and store one smoother per account with at least two seasons of training days."""
     split = fc.time_split(net_cash_flow_series(spark, tables, ["account_id"]), ["account_id"])

@@ -69,3 +69,41 @@ def test_tail_and_head_rows(spark):
     tail = sorted(r["y"] for r in fc.tail_rows(s, (), 7).collect())
     assert tail == sorted(float(100 + 2 * t + PATTERN[t % 7]) for t in range(13, 20))
     assert [r["y"] for r in fc.head_rows(s, ["date"], 2).collect()] == [91.0, 96.0]
+
+
+# The exact part of a grouped backtest, stated in SQL: sizes and the baseline's error.
+_GROUPED_BASELINE_SQL = """
+WITH series AS (
+  SELECT region, channel, CAST(transaction_date AS DATE) AS date,
+         CAST(COALESCE(SUM(CASE WHEN transaction_type = 'credit' THEN CAST(amount AS DECIMAL(18,2)) END), 0)
+            - COALESCE(SUM(CASE WHEN transaction_type = 'debit' THEN CAST(amount AS DECIMAL(18,2)) END), 0)
+           AS DOUBLE) AS y
+  FROM txn_ledger WHERE transaction_type IS NOT NULL AND region IS NOT NULL AND channel IS NOT NULL
+  GROUP BY 1, 2, 3),
+split AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY region, channel ORDER BY date) - 1 AS t,
+         CAST(floor(COUNT(*) OVER (PARTITION BY region, channel) * 0.8) AS INTEGER) AS n_train
+  FROM series),
+base AS (
+  SELECT region, channel, AVG(y) AS b FROM split WHERE t < n_train AND t >= n_train - 7 GROUP BY 1, 2)
+SELECT s.region, s.channel, MAX(n_train) AS n_train, COUNT(*) FILTER (WHERE t >= n_train) AS n_test,
+       AVG(abs(y - b) / greatest(abs(y), CAST(2.220446049250313e-16 AS DOUBLE))) FILTER (WHERE t >= n_train)
+         AS baseline_mape
+FROM split s LEFT JOIN base USING (region, channel) GROUP BY 1, 2
+"""
+
+
+def test_grouped_backtest_sizes_and_baseline_match_sql(spark, root):
+    import os
+
+    from conftest import duck
+    from ledgerlens.plans import forecast
+    folder = os.path.join(root, "odd")
+    got = {(r["region"], r["channel"]): r for r in
+           forecast.forecast_backtest_by_region_and_channel(spark, folder).collect()}
+    want = duck(folder).execute(_GROUPED_BASELINE_SQL).fetchall()
+    assert len(got) == len(want)
+    for region, channel, n_train, n_test, mape in want:
+        r = got[(region, channel)]
+        assert (r["n_train"], r["n_test"]) == (n_train, n_test)
+        assert (r["baseline_mape"] is None and mape is None) or math.isclose(r["baseline_mape"], mape, rel_tol=1e-9)
