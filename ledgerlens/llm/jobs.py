@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (byte_bpe, exact_dedup, html_extraction, jaccard_join, packing, quality_rules, url_filter, warc)
+from ledgerlens.llm import (byte_bpe, exact_dedup, html_extraction, jaccard_join, lm_scoring, packing, quality_rules, repeated_passages, url_filter, warc)
 from ledgerlens.session import run_folder
 
 HOST_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -39,6 +39,11 @@ def similar_texts(spark: SparkSession, tables: str) -> DataFrame:
     return jaccard_join.similar_documents(_table(spark, tables, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
+def repeated_passages_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """What every document loses and keeps when repeated passages go."""
+    return repeated_passages.removal_report(_table(spark, tables, "documents")).drop("spans")
+
+
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Every page as its archive record shows it after writing and reading back."""
     found = warc.archive_round_trip(_table(spark, tables, "pages"))
@@ -51,6 +56,14 @@ def byte_tokens(spark: SparkSession, tables: str) -> DataFrame:
     return byte_bpe.encode(_table(spark, tables, "documents"), ranks, with_ids=False).drop("ids")
 
 
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How much each document reads like those labelled good and not toxic, against all documents."""
+    labels = _table(spark, tables, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    marked = docs.join(labels.select("doc_id", (F.col("good") & ~F.col("toxic")).alias("target")), "doc_id", "left")
+    return lm_scoring.cross_entropy_difference(marked, "target")
+
+
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """The verdict on every page's URL.
 
