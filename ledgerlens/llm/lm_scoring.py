@@ -5,8 +5,8 @@ target. A document's score is the mean, over its words, of the background
 model's advantage in bits: below zero, the document reads like the target. Its
 own words are left out of the counts that score it.
 
-Both models are smoothed bigram models, so a word's loss splits into a term of
-its word pair and a term of the word before it. Each n-gram therefore travels
+A word's loss is the mean of its losses in a unigram and a bigram model, both
+smoothed. It splits into terms of the word, of its word pair and of the word before. Each n-gram therefore travels
 once, as a hash in a packed block, to where all its occurrences meet; there it
 is counted for both models and its terms are summed per document. No model is
 ever gathered or broadcast, and no n-gram is left out.
@@ -45,16 +45,16 @@ def vocabulary_size(texts: DataFrame) -> int:
 
 
 def _packed_ngrams(blocks: int):
-    """Pack each text's word pairs and the words before them: one row per block and chunk of texts."""
+    """Pack each text's words and word pairs (the last with the text's end): one row per block and chunk of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):
             words = hash_words(*text_bytes(part["text"]))
             count = np.diff(words.bounds)
             owner = np.repeat(np.arange(len(part), dtype=np.uint32), count)
-            before = np.concatenate([[np.uint64(0)], words.hashes[:-1]])[: len(words.hashes)]
-            before[words.bounds[:-1][count > 0]] = 0
-            grams = np.concatenate([before | np.uint64(1), mix(before * _PAIR + words.hashes) & ~np.uint64(1)])
+            after = np.append(words.hashes[1:], np.uint64(0))[: len(words.hashes)]
+            after[words.bounds[1:][count > 0] - 1] = 0
+            grams = np.concatenate([words.hashes | np.uint64(1), mix(words.hashes * _PAIR + after) & ~np.uint64(1)])
             owner = np.concatenate([owner, owner])
             block = (mix(grams) % np.uint64(blocks)).astype(np.int32)
             order = np.argsort(block.astype(np.int64) << 32 | owner, kind="stable")
@@ -97,9 +97,9 @@ def _block_terms(vocabulary: int, match: float):
             wanted = np.bincount(where[in_target], minlength=len(distinct))
             word = (distinct & np.uint32(1)).astype(bool)
             word = (grams & np.uint32(1)).astype(bool)
-            added = np.where(word, SMOOTHING * vocabulary, SMOOTHING)
-            background, target_only = everywhere[where] - own, match * (wanted[where] - own * in_target)
-            term = np.log2((background + added) / (target_only + added)) * np.where(word, -1, 1)
+            background, matched = everywhere[where] - own, match * (wanted[where] - own * in_target)
+            advantage = lambda added: np.log2((background + added) / (matched + added))
+            term = np.where(word, advantage(SMOOTHING) - advantage(SMOOTHING * vocabulary), advantage(SMOOTHING)) / 2
             starts = np.concatenate([[0], np.cumsum(times[:-1], dtype=np.int64)])
             sums, words = np.add.reduceat(term, starts), np.add.reduceat(word.astype(np.int64), starts)
             yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(sums), pa.array(words)], ["row", "difference", "words"])
