@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.text_hashes import chunks
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_CHUNKS = 600_000
+REMEMBERED_CHUNKS = 300_000
 BLOCK_CHUNKS = 20_000
 
 # The characters that the split pattern treats as white space.

@@ -25,7 +25,7 @@ from ledgerlens.llm.text_hashes import chunks
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 GROUP_PIECES = 25_000
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 
 class OpenSequences:

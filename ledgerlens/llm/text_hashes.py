@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_500_000
 SHINGLE_WORDS = 5
 
 _IS_SPACE = np.zeros(256, dtype=bool)
