@@ -168,12 +168,12 @@ def clean_documents(docs: DataFrame, id_col: str = "doc_id", host_col: str = "so
     cuts = join_measured(lines, frequent, ["host", "line"], "left_semi", 48).groupBy("row").agg(F.collect_list("line").alias("_cuts"))
     changed = judge(measured, frequent).where("not kept or removed_words > 0").join(cuts, "row", "left")
     changes = stored(
-        changed.select(F.col("id").alias("_id"), F.col("key").alias("_same"), "kept", "_cuts").dropDuplicates(["_id", "_same"]),
+        changed.select(F.col("id").alias("_id"), F.col("key").alias("_same"), F.col("kept").alias("_kept"), "_cuts").dropDuplicates(["_id", "_same"]),
         "document-changes",
     )
     same = F.col(id_col).eqNullSafe(F.col("_id")) & (key == F.col("_same"))
     size = 64 + 8 * F.coalesce(F.size("_cuts"), F.lit(0))
-    marked = join_measured(docs, changes, same, "left", size).where("kept is null or kept").select(*docs.columns, "_cuts")
+    marked = join_measured(docs, changes, same, "left", size).where("_kept is null or _kept").select(*docs.columns, "_cuts")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, text_col):

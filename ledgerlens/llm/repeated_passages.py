@@ -141,9 +141,10 @@ def repeated_columns(groups: np.ndarray, columns: Iterator[np.ndarray], passage:
 def _sort_collection(batches: Iterator[pa.RecordBatch], passage: int, anchor: int) -> Iterator[pa.RecordBatch]:
     """Spans that repeat, from the segments of one partition: all segments of an anchor are in it."""
     width = 2 * passage - anchor
-    held = pa.Table.from_batches(batches)
-    if not len(held):
+    parts = [batch for batch in batches if len(batch)]
+    if not parts:
         return
+    held = pa.Table.from_batches(parts)
     held = held.take(pa.array(np.argsort(held["anchor"].to_numpy(), kind="stable")))
     keys = held["anchor"].to_numpy()
     edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
