@@ -31,9 +31,8 @@ FEATURE_COLUMNS = [
     "merchant_freq", "category_freq",
 ]
 
-# Rows per chunk of a large account, and the most chunks one account is cut into.
+# Rows per chunk of a large account.
 CHUNK_ROWS = 10_000
-MAX_CHUNKS = 10_000
 
 
 def _mean_amount(value: str = "amount") -> Column:
@@ -121,7 +120,7 @@ def time_features(df: DataFrame, ts: str = "transaction_date") -> DataFrame:
 
 
 def rolling_stats(df: DataFrame, n: int = 10, order_by: Sequence[str] = ("row_seq",), key: str = "account_id",
-                  value: str = "amount", chunk_rows: int = CHUNK_ROWS, max_chunks: int = MAX_CHUNKS) -> DataFrame:
+                  value: str = "amount", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Add rolling_mean, rolling_std and rolling_zscore over each row and up to n-1 rows before it.
 
     The frame is the row and the ``n - 1`` rows of the same ``key`` just before
@@ -138,11 +137,13 @@ def rolling_stats(df: DataFrame, n: int = 10, order_by: Sequence[str] = ("row_se
         ranges = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_omin"), F.max(o).alias("_omax"))
         df = df.join(ranges, key, "left")
     o = _order_number(df, order_by)
-    k = F.least(F.lit(max_chunks).cast("bigint"), F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("bigint"))
+    k = F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("bigint")
     span = (F.col("_omax") - F.col("_omin") + F.lit(1)).cast("double")
     chunk = F.when((k <= 1) | o.isNull(), F.lit(0).cast("bigint")).otherwise(
         F.least(k - 1, F.floor((o - F.col("_omin")).cast("double") / span * k).cast("bigint")))
-    chunked = df.withColumn("_k", k).withColumn("_chunk", chunk)
+    # A join above may have left all rows of an account in one partition, which
+    # would satisfy the window; deal them out by chunk.
+    chunked = df.withColumn("_k", k).withColumn("_chunk", chunk).repartition(key, "_chunk")
 
     ordered = Window.partitionBy(key, "_chunk").orderBy(*order_by)
     frame = ordered.rowsBetween(-(n - 1), 0)
@@ -158,8 +159,7 @@ def rolling_stats(df: DataFrame, n: int = 10, order_by: Sequence[str] = ("row_se
     tail = F.coalesce((F.col("_k") > 1) & (F.col("_cnt") - F.col("_rn") < n - 1), F.lit(False))
 
     # The first rows of every later chunk and the last rows of every chunk of
-    # the large accounts: at most 2(n-1) rows per chunk, so one account's edges
-    # are bounded by 2(n-1)·max_chunks rows whatever its size.
+    # the large accounts: at most 2(n-1) rows per chunk, a small share of them.
     edges = local.where(head | tail).withColumn("_fix", head)
     across = Window.partitionBy(key).orderBy(*order_by).rowsBetween(-(n - 1), 0)
     fixed = (edges.withColumns({
@@ -173,7 +173,7 @@ def rolling_stats(df: DataFrame, n: int = 10, order_by: Sequence[str] = ("row_se
 
 
 def anomaly_features(df: DataFrame, order_by: Sequence[str] = ("row_seq",), key: str = "account_id",
-                     chunk_rows: int = CHUNK_ROWS, max_chunks: int = MAX_CHUNKS,
+                     chunk_rows: int = CHUNK_ROWS,
                      carry: Sequence[str] = ()) -> DataFrame:
     """The eleven model features, with transaction_id and is_anomaly, one row per input row.
 
@@ -195,7 +195,7 @@ def anomaly_features(df: DataFrame, order_by: Sequence[str] = ("row_seq",), key:
     categories = pair_counts(base, "category", "category_freq", key)
     days = (base.withColumn("txn_date", calendar_date("transaction_date"))
             .groupBy(key, "txn_date").agg(F.count(F.lit(1)).alias("txn_per_day")))
-    rolled = rolling_stats(base.join(stats, key, "left"), 10, order_by, key, "amount", chunk_rows, max_chunks)
+    rolled = rolling_stats(base.join(stats, key, "left"), 10, order_by, key, "amount", chunk_rows)
     rolled = (rolled.join(merchants, [key, "merchant"], "left")
               .join(categories, [key, "category"], "left")
               .withColumn("txn_date", calendar_date("transaction_date"))

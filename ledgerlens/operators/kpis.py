@@ -162,9 +162,9 @@ def kpi_report(df: DataFrame, n_days: int = 5) -> DataFrame:
         F.col("expense_dec").cast("double").alias("day_expense"),
         F.try_divide(F.col("amount_dec").cast("double"), F.col("n_amounts")).alias("avg_transaction_value"),
         "anomaly_count",
-        F.lit(rev).cast(MONEY).cast("double").alias("total_revenue"),
-        F.lit(exp).cast(MONEY).cast("double").alias("total_expense"),
-        F.lit(rev - exp).cast("decimal(19,2)").cast("double").alias("net_cash_flow"),
+        F.lit(rev).cast("double").alias("total_revenue"),
+        F.lit(exp).cast("double").alias("total_expense"),
+        F.lit(rev - exp).cast("double").alias("net_cash_flow"),
     )
     return first_days
 

@@ -46,7 +46,7 @@ def test_chunked_large_accounts_match_whole_account_windows(spark, order_by):
     df = spark.createDataFrame(rows, "account_id string, row_seq bigint, amount double, day int")
     df = df.withColumn("ts", F.timestamp_seconds(F.col("day") * 3600).cast("timestamp_ntz")).drop("day")
     whole = feat.rolling_stats(df, 10, order_by, chunk_rows=10 ** 9)
-    chunked = feat.rolling_stats(df, 10, order_by, chunk_rows=25, max_chunks=40)
+    chunked = feat.rolling_stats(df, 10, order_by, chunk_rows=25)
     cols = ["account_id", "row_seq", "rolling_mean", "rolling_std", "rolling_zscore"]
     a = sorted(tuple(r) for r in whole.select(*cols).collect())
     b = sorted(tuple(r) for r in chunked.select(*cols).collect())
@@ -103,3 +103,14 @@ def test_null_order_values_are_kept_when_accounts_are_chunked(spark):
     whole = feat.rolling_stats(df, 10, ["row_seq"], chunk_rows=10 ** 9).count()
     chunked = feat.rolling_stats(df, 10, ["row_seq"], chunk_rows=30).count()
     assert whole == chunked == 400
+
+
+def test_large_accounts_are_dealt_out_by_chunk_without_broadcasts(spark, root):
+    df = read_table(spark, os.path.join(root, "sf0.001"), "txn_ledger")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = feat.rolling_stats(df)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert any("Exchange hashpartitioning(account_id" in line and "_chunk" in line for line in plan.splitlines())

@@ -96,7 +96,7 @@ FROM split s LEFT JOIN base USING (region, channel) GROUP BY 1, 2
 def test_grouped_backtest_sizes_and_baseline_match_sql(spark, root):
     import os
 
-    from conftest import duck
+    from table_frames import duck
     from ledgerlens.plans import forecast
     folder = os.path.join(root, "odd")
     got = {(r["region"], r["channel"]): r for r in

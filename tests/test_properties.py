@@ -42,7 +42,7 @@ def test_daily_kpis_add_up_to_totals_and_ignore_partitioning(spark, rows):
 @given(ROWS)
 def test_rolling_zscore_is_bounded_and_velocity_adds_up(spark, rows):
     df = _ledger(spark, rows)
-    z = feat.rolling_stats(df, 10, ["row_seq"], chunk_rows=3, max_chunks=5).collect()
+    z = feat.rolling_stats(df, 10, ["row_seq"], chunk_rows=3).collect()
     assert all(abs(r["rolling_zscore"]) <= 9 / math.sqrt(10) + 1e-9 for r in z)
     counts = feat.account_daily_counts(df).collect()
     per_account = {}

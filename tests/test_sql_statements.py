@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import assert_frames_match, duck
+from table_frames import assert_frames_match, duck
 from ledgerlens.plans import etl, forecast, ledger_reports as lr, scoring_reports as sr, tables
 
 CASES = [

@@ -13,7 +13,7 @@ from ledgerlens.streaming import daily_kpis, etl
 
 
 def _land(df, landing, lo, hi):
-    df.where((F.col("row_seq") >= lo) & (F.col("row_seq") < hi)).write.mode("append").parquet(landing)
+    df.where((F.col("row_seq") >= lo) & (F.col("row_seq") < hi)).orderBy("row_seq").repartitionByRange(4, "row_seq").write.mode("append").parquet(landing)
 
 
 def _run_in_two_phases(spark, src, run):
