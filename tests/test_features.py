@@ -1,12 +1,14 @@
 """Rolling statistics and whole-history features on small hand-made accounts."""
 
 import math
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
+from ledgerlens.sources.tables import read_table
 
 
 def _frame(spark, accounts):
