@@ -23,10 +23,12 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.storage import bound_batches
 from ledgerlens.llm.text_hashes import chunks
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 200_000
+REMEMBERED_WORDS = 400_000
 BLOCK_CHUNKS = 20_000
 
 # The characters that the split pattern treats as white space.
@@ -41,40 +43,87 @@ class MergeReplay:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x.strip())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.single = [self.ranks[bytes([b])] for b in range(256)]
-        self.pairs: dict[tuple[int, int], int] = {}
+        self.pairs: dict[int, int] = {}
         self.split = regex.compile(SPLIT_PATTERN)
         self.known: dict[str, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
 
-    def rank(self, left: int, right: int) -> int:
-        """The token that two neighbours merge into, or -1."""
-        found = self.pairs.get((left, right))
+    def rank(self, pair: int) -> int:
+        """The token that two neighbours merge into, or -1; ``pair`` is left << 20 | right."""
+        found = self.pairs.get(pair)
         if found is None:
-            found = self.pairs[left, right] = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
+            found = self.pairs[pair] = self.ranks.get(self.tokens[pair >> 20] + self.tokens[pair & 0xFFFFF], -1)
         return found
 
     def replay(self, words: list[bytes]) -> list[list[int]]:
-        """Token ids of each word, by merging over all words in rank order."""
+        """Token ids of each word, by merging over all words in rank order.
+
+        Where a merge makes a pair of lower rank than its own, that pair is next
+        in its word, before the word's other pairs of the running rank.
+        """
         symbols, after, before, heads = [], [], [], []
         index: dict[int, list[int]] = {}
+        known, rank_of = self.pairs.get, self.rank
         for word in words:
-            heads.append(len(symbols))
-            symbols.extend(map(self.single.__getitem__, word))
-            size, start = len(word), heads[-1]
-            after.extend(range(start + 1, start + size))
+            start = len(symbols)
+            heads.append(start)
+            symbols += map(self.single.__getitem__, word)
+            stop = len(symbols)
+            after += range(start + 1, stop)
             after.append(-1)
             before.append(-1)
-            before.extend(range(start, start + size - 1))
-            for i in range(start, start + size - 1):
-                if (rank := self.rank(symbols[i], symbols[i + 1])) >= 0:
-                    index.setdefault(rank, []).append(i)
+            before += range(start, stop - 1)
+            left = symbols[start]
+            for i in range(start, stop - 1):
+                pair, left = left << 20 | symbols[i + 1], symbols[i + 1]
+                if (rank := known(pair)) is None:
+                    rank = rank_of(pair)
+                if rank >= 0:
+                    if rank in index:
+                        index[rank].append(i)
+                    else:
+                        index[rank] = [i]
         waiting = list(index)
         heapq.heapify(waiting)
         while waiting:
-            merged = heapq.heappop(waiting)
-            places = index.pop(merged, [])
+            running = heapq.heappop(waiting)
+            places = index.pop(running)
             places.sort()
+            urgent: list[tuple[int, int]] = []
             for i in places:
-                self._merge(i, merged, symbols, after, before, index, waiting)
+                merged = running
+                while True:
+                    right = after[i]
+                    if right >= 0 and symbols[i] >= 0 and known(symbols[i] << 20 | symbols[right]) == merged:
+                        symbols[i], symbols[right] = merged, -1
+                        follower = after[i] = after[right]
+                        leader = before[i]
+                        if follower >= 0:
+                            before[follower] = i
+                            if (rank := known(pair := merged << 20 | symbols[follower])) is None:
+                                rank = rank_of(pair)
+                            if rank >= running:
+                                if rank in index:
+                                    index[rank].append(i)
+                                else:
+                                    index[rank] = [i]
+                                    heapq.heappush(waiting, rank)
+                            elif rank >= 0:
+                                heapq.heappush(urgent, (rank, i))
+                        if leader >= 0:
+                            if (rank := known(pair := symbols[leader] << 20 | merged)) is None:
+                                rank = rank_of(pair)
+                            if rank >= running:
+                                if rank in index:
+                                    index[rank].append(leader)
+                                else:
+                                    index[rank] = [leader]
+                                    heapq.heappush(waiting, rank)
+                            elif rank >= 0:
+                                heapq.heappush(urgent, (rank, leader))
+                    if not urgent:
+                        break
+                    merged, i = heapq.heappop(urgent)
         result = []
         for i in heads:
             ids = []
@@ -84,49 +133,26 @@ class MergeReplay:
             result.append(ids)
         return result
 
-    def _merge(self, i: int, merged: int, symbols: list[int], after: list[int], before: list[int],
-               index: dict[int, list[int]], waiting: list[int]) -> None:
-        """Merge the pair at ``i`` if it still stands; index the pairs this makes.
-
-        Where a new pair has a lower rank than the running merge, it is next in
-        its word, before the word's other pairs of the running rank.
-        """
-        local = [(merged, i)]
-        while local:
-            rank, i = heapq.heappop(local)
-            if symbols[i] < 0 or (right := after[i]) < 0 or self.rank(symbols[i], symbols[right]) != rank:
-                continue
-            symbols[i], symbols[right] = rank, -1
-            after[i] = after[right]
-            if after[i] >= 0:
-                before[after[i]] = i
-            for place, left, other in ((before[i], before[i], i), (i, i, after[i])):
-                if left >= 0 and other >= 0 and (new := self.rank(symbols[left], symbols[other])) >= 0:
-                    if new < merged:
-                        heapq.heappush(local, (new, place))
-                    elif new in index:
-                        index[new].append(place)
-                    else:
-                        index[new] = [place]
-                        heapq.heappush(waiting, new)
-
     def learn(self, new: list[str]) -> None:
         """Encode chunks that aren't known yet."""
         for start in range(0, len(new), BLOCK_CHUNKS):
             block = new[start : start + BLOCK_CHUNKS]
             words = [[w.encode() for w in self.split.findall(chunk)] for chunk in block]
-            distinct = list({w for chunk in words for w in chunk})
-            ids = dict(zip(distinct, map(lambda x: array("I", x).tobytes(), self.replay(distinct))))
+            distinct = {w for chunk in words for w in chunk}
+            fresh = list(distinct.difference(self.words))
+            if len(self.words) + len(fresh) > REMEMBERED_WORDS:
+                self.words = {word: self.words[word] for word in distinct.intersection(self.words)}
+            self.words.update(zip(fresh, (array("I", ids).tobytes() for ids in self.replay(fresh))))
             for chunk, own in zip(block, words):
-                self.known[chunk] = b"".join(map(ids.__getitem__, own))
+                self.known[chunk] = b"".join(map(self.words.__getitem__, own))
 
     def encode_many(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers."""
         cut = [_CHUNK.findall(text) for text in texts]
-        new = set().union(*cut).difference(self.known)
+        own = set().union(*cut)
+        new = own.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_CHUNKS:
-            self.known = {}
-            new = set().union(*cut)
+            self.known = {chunk: self.known[chunk] for chunk in own.difference(new)}
         self.learn(list(new))
         return [b"".join(map(self.known.__getitem__, own)) for own in cut]
 
@@ -154,6 +180,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     ids as little-endian unsigned 32-bit integers), decoded_sha256, and ids
     (null unless ``with_ids``). A null or empty text has no tokens.
     """
+    bound_batches(docs)
     docs.sparkSession.sparkContext.addFile(ranks_path)
     name = os.path.basename(ranks_path)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,9 @@ from ledgerlens.llm.text_hashes import chunks
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 GROUP_PIECES = 25_000
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
+LINE_WORDS = 500
+MARK = "~"
 
 
 class OpenSequences:
@@ -85,19 +88,29 @@ class WordTokens:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else None
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, many in one text with a mark between them that is a token of its own."""
+        plain = [w for w in words if MARK not in w] if self.mark is not None else []
+        for start in range(0, len(plain), LINE_WORDS):
+            part = plain[start : start + LINE_WORDS]
+            ids = np.array(self.tokenizer.encode(f" {MARK} ".join(part), add_special_tokens=False).ids, dtype="<u4")
+            data, edges = ids.tobytes(), [-1, *np.flatnonzero(ids == self.mark).tolist(), len(ids)]
+            for word, before, after in zip(part, edges, edges[1:], strict=False):
+                self.known[word] = data[4 * before + 4 : 4 * after]
+        for word in words if self.mark is None else set(words).difference(plain):
+            self.known[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode_many(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         cut = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*cut).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {}
-            new = set().union(*cut)
-        words = list(new)
-        for start in range(0, len(words), 50_000):
-            part = words[start : start + 50_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        own = set().union(*cut)
+        words = list(own.difference(self.known))
+        if len(self.known) + len(words) > REMEMBERED_WORDS:
+            self.known = {word: self.known[word] for word in own.intersection(self.known)}
+        self.learn(words)
         return [b"".join(map(self.known.__getitem__, own)) for own in cut]
 
 

@@ -12,10 +12,19 @@ from pyspark.sql import functions as F
 from ledgerlens.session import run_folder
 
 BROADCAST_BYTES = 64_000_000
+ARROW_ROWS = 500
+
+
+def bound_batches(df: DataFrame) -> None:
+    """Let the session send Python tasks at most ``ARROW_ROWS`` rows at a time, as texts can be long."""
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= ARROW_ROWS:
+        conf.set(name, str(ARROW_ROWS))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared root and read it back."""
+    bound_batches(df)
     spark = df.sparkSession
     path = run_folder(spark, name)
     df.write.parquet(path)
