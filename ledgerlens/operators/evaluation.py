@@ -237,12 +237,16 @@ def pr_curve_points(df: DataFrame, score: str = "score", label: str = "label",
     return _points_from_splits(s, qs)
 
 
+def _binned(s: DataFrame, cuts: list[float], name: str) -> DataFrame:
+    """Add the range of each score between neighbouring ``cuts``; without cuts (an empty table), zero is one."""
+    splits = [-math.inf, *([c for c in cuts if math.isfinite(c)] or [0.0]), math.inf]
+    return Bucketizer(splits=splits, inputCol="score", outputCol=name, handleInvalid="keep").transform(s)
+
+
 def _points_from_splits(s: DataFrame, qs: list[float]) -> DataFrame:
     """Curve points of scored rows (score, pos) with buckets cut at the split values ``qs``."""
     spark = s.sparkSession
-    splits = [-math.inf] + qs + [math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="_b", handleInvalid="keep").transform(s)
-    bucketed = bucketed.withColumn("bucket", F.col("_b").cast("int")).drop("_b")
+    bucketed = _binned(s, qs, "_b").withColumn("bucket", F.col("_b").cast("int")).drop("_b")
     points = bucketed.groupBy("bucket", "score").agg(
         F.count_if("pos").alias("pos"), F.count_if(~F.col("pos")).alias("neg"))
     # Exact totals per bucket: at most one row per split.
@@ -429,17 +433,18 @@ def approx_ranking_areas(df: DataFrame, score: str = "score", label: str = "labe
     Two aggregate passes over every row (quantiles, then per-bin counts); no
     row is sampled. Ties always share a bin and count half, as in the exact
     AUC; pairs in one bin with different scores also count half, so the AUC
-    error is at most half the largest bin's share of negatives. Within a bin,
-    precision is taken at the bin's midpoint; the bins get finer toward the
-    top scores, where precision changes fastest. Both areas are null when
-    either class is absent.
+    error is at most half the largest bin's share of negatives. Every quantile
+    value has a bin of its own, so a score that many rows share is exact: its
+    precision counts all its rows. In a bin of several scores, precision is
+    taken at the midpoint; the bins get finer toward the top scores, where
+    precision changes fastest. Both areas are null when either class is absent.
     """
     s = _scored(df, score, label)
     q = s.agg(F.percentile_approx("score", _approx_fractions(), 100000).alias("q")).first()["q"] or []
-    qs = sorted(set(v for v in q if v is not None and not math.isnan(v)))
-    splits = [-math.inf] + qs + [math.inf]
-    binned = Bucketizer(splits=splits, inputCol="score", outputCol="bin", handleInvalid="keep").transform(s)
-    hist = binned.groupBy("bin").agg(F.count_if("pos").alias("p"), F.count_if(~F.col("pos")).alias("n")).collect()
+    cuts = sorted({c for v in q if v is not None and math.isfinite(v) for c in (v, math.nextafter(v, math.inf))})
+    hist = _binned(s, cuts, "bin").groupBy("bin").agg(
+        F.count_if("pos").alias("p"), F.count_if(~F.col("pos")).alias("n"),
+        (F.min("score") == F.max("score")).alias("one_score")).collect()
     hist.sort(key=lambda r: -r["bin"])
     pos = np.array([r["p"] for r in hist], dtype=np.float64)
     neg = np.array([r["n"] for r in hist], dtype=np.float64)
@@ -449,7 +454,9 @@ def approx_ranking_areas(df: DataFrame, score: str = "score", label: str = "labe
     auc = float(np.sum(neg * (tp_above + pos / 2.0)) / (P * N)) if P and N else None
     if P and N:
         mid = (tp_above + pos / 2.0 + 0.5) / np.maximum(tp_above + fp_above + (pos + neg) / 2.0 + 0.5, 1e-300)
-        ap = float(np.sum(pos * np.minimum(mid, 1.0)) / P)
+        end = (tp_above + pos) / np.maximum(tp_above + fp_above + pos + neg, 1.0)
+        one_score = np.array([r["one_score"] for r in hist], dtype=bool)
+        ap = float(np.sum(pos * np.where(one_score, end, np.minimum(mid, 1.0))) / P)
     else:
         ap = None
     return {"roc_auc": auc, "pr_auc": ap}

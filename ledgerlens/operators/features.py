@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.calendar import calendar_date, epoch_micros, time_feature_columns
+from ledgerlens.schema import MONEY
 
 FEATURE_COLUMNS = [
     "log_amount", "txn_count", "rolling_zscore", "hour_sin", "hour_cos",
@@ -37,7 +38,7 @@ CHUNK_ROWS = 10_000
 
 def _mean_amount(value: str = "amount") -> Column:
     """Mean of a money column from an exact DECIMAL sum, independent of row order."""
-    return F.try_divide(F.sum(F.col(value).cast("decimal(18,2)")).cast("double"), F.count(value))
+    return F.try_divide(F.sum(F.col(value).cast(MONEY)).cast("double"), F.count(value))
 
 
 def _order_number(df: DataFrame, order_by: Sequence[str]) -> Column:

@@ -3,7 +3,7 @@
 Direction comes from ``transaction_type`` compared as exact text: ``credit`` is
 revenue and ``debit`` is expense; other values (``Credit``, ``'debit '``,
 ``refund``, null) add to neither but still count in averages. Money is summed as
-DECIMAL so the totals are exact to the cent and do not depend on how rows are
+DECIMAL so the totals are exact and do not depend on how rows are
 partitioned; results are returned as DOUBLE. Every KPI is one hash aggregate
 with a partial (map-side) stage, so a very large account or day never lands
 whole in one task.
@@ -17,14 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import calendar_date
-from ledgerlens.schema import CREDIT, DEBIT
+from ledgerlens.schema import CREDIT, DEBIT, MONEY
 
-MONEY = "decimal(18,2)"
 
-
-def money(c: Column | str = "amount", scale: int = 2) -> Column:
+def money(c: Column | str = "amount") -> Column:
     c = F.col(c) if isinstance(c, str) else c
-    return c.cast(f"decimal(18,{scale})")
+    return c.cast(MONEY)
 
 
 def typed_sum(type_value: str, amount: str = "amount", type_col: str = "transaction_type") -> Column:

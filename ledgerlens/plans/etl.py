@@ -20,7 +20,7 @@ from ledgerlens.functions.parsing import coerce_amount, coerce_label, coerce_tim
 from ledgerlens.operators import cleaning
 from ledgerlens.schema import REQUIRED_COLUMNS, STORED_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from ledgerlens.sources import extracts
-from ledgerlens.sources.tables import overwrite_table, read_table, validate_for_table
+from ledgerlens.sources.tables import overwrite_table, read_table, replace_table, validate_for_table
 from ledgerlens.session import run_folder
 
 log = logging.getLogger(__name__)
@@ -159,8 +159,7 @@ def load_extract_lines(lines: DataFrame, table: str, strict: bool = False) -> Lo
     cleaned = cleaned.select(*[F.col(f.name).cast(f.dataType) for f in FILE_LOAD_SCHEMA.fields])
     # Cleaning keeps one row per id by construction, so only the columns are checked here.
     ordered = validate_for_table(cleaned, FILE_LOAD_SCHEMA, check_key=False)
-    ordered.write.mode("overwrite").parquet(table)
-    stored = spark.read.schema(FILE_LOAD_SCHEMA).parquet(table)
+    stored = replace_table(ordered, table)
     n_extracted = int(extracted.get.get("n", 0))
     n_loaded = stored.count()
     log.info("extracted %d rows, loaded %d", n_extracted, n_loaded)

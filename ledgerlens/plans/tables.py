@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerlens.functions.parsing import coerce_amount, coerce_label, coerce_timestamp
 from ledgerlens.operators.injection import inject_anomalies
 from ledgerlens.schema import TRANSACTION_COLUMNS
 from ledgerlens.session import run_folder
-from ledgerlens.sources import extracts
-from ledgerlens.sources.tables import csv_sink, profile_tables, read_table
+from ledgerlens.sources.tables import csv_sink, profile_tables, read_csv_export, read_table
 
 PROFILED = ["txn_ledger", "txn_raw", "extract_lines"]
 
@@ -19,26 +16,12 @@ def profile(spark: SparkSession, tables: str) -> DataFrame:
     return profile_tables({name: read_table(spark, tables, name) for name in PROFILED})
 
 
-def read_back_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read exported CSV by the extract rules: rows by header name, typed as in the table."""
-    lines = extracts.read_lines(spark, path)
-    rows = extracts.scan_extract_lines(lines, TRANSACTION_COLUMNS)
-    return rows.select(
-        F.col("line_no").cast("bigint").alias("line_no"),
-        "transaction_id",
-        coerce_timestamp("transaction_date").alias("transaction_date"),
-        "account_id", "transaction_type",
-        coerce_amount("amount").alias("amount"),
-        "merchant", "category", "region", "channel",
-        coerce_label("is_anomaly").alias("is_anomaly"),
-    )
-
-
 def export_ledger_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Write the ledger as one headered CSV file in row_seq order and return it read back."""
     path = f"{run_folder(spark, 'csv_export')}/transactions_csv"
-    csv_sink(read_table(spark, tables, "txn_ledger"), path, "row_seq", single_file=True)
-    return read_back_csv(spark, path)
+    ledger = read_table(spark, tables, "txn_ledger")
+    csv_sink(ledger, path, "row_seq", single_file=True)
+    return read_csv_export(spark, path, ledger.select(*TRANSACTION_COLUMNS).schema)
 
 
 def injected_ledger(spark: SparkSession, tables: str) -> DataFrame:

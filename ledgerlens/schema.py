@@ -44,3 +44,6 @@ STORED_COLUMNS = [f.name for f in STORED_SCHEMA.fields]
 # Direction of money: revenue is credit, expense is debit, compared exactly.
 CREDIT = "credit"
 DEBIT = "debit"
+
+# Amounts are summed exactly: up to 22 digits before the point and 6 after it.
+MONEY = "decimal(28,6)"

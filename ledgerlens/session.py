@@ -10,6 +10,7 @@ registered as the checkpoint folder.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -54,8 +55,9 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens",
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints.
 
-    Uses the cluster's ``spark.checkpoint.dir``; if it is unset, makes one
-    local folder per Spark context and registers it as the checkpoint folder.
+    Uses the cluster's ``spark.checkpoint.dir``. If it is unset, a session on
+    one machine gets a local folder, registered as the checkpoint folder; on a
+    cluster that is an error, as executors can't share a local folder.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir")
@@ -66,6 +68,8 @@ def shared_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             _LOCAL_ROOT[key] = os.path.dirname(current.rstrip("/")).replace("file:", "")
+        elif not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
         else:
             root = tempfile.mkdtemp(prefix="ledgerlens-")
             sc.setCheckpointDir(os.path.join(root, "checkpoints"))

@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators.cleaning import MissingColumnsError, check_primary_key
 from ledgerlens.schema import STORED_SCHEMA, TRANSACTION_COLUMNS
+from ledgerlens.session import run_folder
+
+
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# What the reader takes an empty field without quotes for, so that it differs from quoted empty text.
+UNQUOTED_EMPTY = "\x1a<no value>\x1a"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -60,24 +67,44 @@ def validate_for_table(df: DataFrame, schema: T.StructType = STORED_SCHEMA, key:
         raise LoadRejected(f"rows to load carry columns the table does not have: {', '.join(sorted(extra))}")
     ordered = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     if check_key:
-        repeated = check_primary_key(ordered.select(key), key).limit(5).collect()
-        if repeated:
-            ids = ", ".join(str(r[key]) for r in repeated)
-            raise LoadRejected(f"{key} occurs more than once, for example: {ids}")
+        refuse_repeated_keys(ordered, key)
     return ordered
 
 
+def refuse_repeated_keys(df: DataFrame, key: str) -> None:
+    """Raise ``LoadRejected`` with a few examples where ``key`` occurs more than once."""
+    repeated = check_primary_key(df.select(key), key).limit(5).collect()
+    if repeated:
+        ids = ", ".join(str(r[key]) for r in repeated)
+        raise LoadRejected(f"{key} occurs more than once, for example: {ids}")
+
+
 def overwrite_table(df: DataFrame, path: str, schema: T.StructType = STORED_SCHEMA,
                     key: str = "transaction_id") -> DataFrame:
     """Replace every row of the table at ``path`` with ``df``; return the table read back.
 
-    The checks run before anything is written, so a rejected load leaves the
-    old table untouched. Writing the same rows twice gives the same table.
+    The rows are first computed into a folder of their own and checked there,
+    so a load that fails or is rejected leaves the old table untouched, and
+    ``df`` may read the table that it replaces. Writing the same rows twice
+    gives the same table.
     """
-    spark = df.sparkSession
-    ordered = validate_for_table(df, schema, key)
-    ordered.write.mode("overwrite").parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    return replace_table(validate_for_table(df, schema, check_key=False), path, key)
+
+
+def replace_table(ordered: DataFrame, path: str, key: str | None = None) -> DataFrame:
+    """Compute all rows into a new shared folder, check that ``key`` is unique, then copy them over the table.
+
+    Should the copy itself be cut off, the complete rows still lie in the new
+    folder, under ``replacement-*``.
+    """
+    spark = ordered.sparkSession
+    complete = run_folder(spark, "replacement")
+    ordered.write.parquet(complete)
+    rows = spark.read.schema(ordered.schema).parquet(complete)
+    if key:
+        refuse_repeated_keys(rows, key)
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(ordered.schema).parquet(path)
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -106,8 +133,9 @@ def csv_sink(df: DataFrame, path: str, order_by: str = "row_seq", single_file: b
              columns: Sequence[str] = TRANSACTION_COLUMNS) -> None:
     """Export as headered CSV in ``order_by`` order, without the order column or an index.
 
-    Text keeps its surrounding spaces, quotes are doubled, nulls are empty
-    fields and timestamps keep microseconds. With ``single_file`` the ordered
+    Text keeps its spaces and line breaks, quotes are doubled, nulls are empty
+    fields, empty text is a quoted empty field and timestamps keep microseconds.
+    ``read_csv_export`` reads it back without loss. With ``single_file`` the ordered
     rows go to one file, which is necessarily written by one task; otherwise
     the export is a folder of ordered part files, each with a header, written in
     parallel.
@@ -115,11 +143,20 @@ def csv_sink(df: DataFrame, path: str, order_by: str = "row_seq", single_file: b
     ordered = df.orderBy(order_by).select(*columns)
     if single_file:
         ordered = ordered.coalesce(1)
-    (ordered.write.mode("overwrite")
-     .option("header", True)
-     .option("quote", '"')
-     .option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False)
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-     .csv(path))
+    ordered.write.mode("overwrite").options(**CSV_FORMAT).csv(path)
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read what ``csv_sink`` wrote: line_no, then the columns of ``schema``.
+
+    ``line_no`` is the record's number over all part files in order, the header
+    being 1; line breaks inside fields don't count. Each part file is read by
+    one task, since a quoted field may span lines.
+    """
+    rows = spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True).option("nullValue", UNQUOTED_EMPTY).csv(path)
+    rows = rows.select("*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_pos"))
+    parts = rows.groupBy("_file").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    # One row per part file.
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("_file", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 2).alias("_shift"))
+    return rows.join(parts, "_file").select((F.col("_pos") + F.col("_shift")).alias("line_no"), *schema.names)

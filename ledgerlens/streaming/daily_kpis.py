@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.calendar import calendar_date
-from ledgerlens.schema import CREDIT, DEBIT
+from ledgerlens.schema import CREDIT, DEBIT, MONEY
 from ledgerlens.sources.tables import create_table
 
-MONEY = "decimal(18,2)"
-
 DAILY_TABLE_COLUMNS = ["date", "total_revenue", "total_expense", "avg_transaction_value", "anomaly_count"]
 
 

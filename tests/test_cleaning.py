@@ -1,5 +1,6 @@
 """Cleaning and loading rules on small hand-made extracts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -173,3 +174,25 @@ def test_type_filter_and_row_count(spark):
     df = spark.createDataFrame([("credit",), ("Credit",), ("debit ",), (None,), ("credit",)], "transaction_type string")
     assert kpis.filter_by_type(df, "credit").count() == 2
     assert kpis.row_count(df).first()["n_rows"] == 5
+
+
+def test_load_that_fails_midway_keeps_old_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="table-"), "transactions")
+    old = spark.createDataFrame([("T1", None, "A", "credit", 1.0, None, None, None, None, 0, 1)], STORED_SCHEMA)
+    overwrite_table(old, path)
+    failing = old.withColumn("merchant", F.when(F.col("row_seq") == 1, F.raise_error(F.lit("unreadable input"))).cast("string"))
+    with pytest.raises(Exception, match="unreadable input"):
+        overwrite_table(failing, path)
+    assert spark.read.parquet(path).count() == 1
+    grown = overwrite_table(spark.read.parquet(path).unionByName(old.withColumn("transaction_id", F.lit("T2"))), path)
+    assert grown.count() == 2
+
+
+def test_totals_of_huge_amounts_and_fractions_of_a_cent(spark):
+    day = dt.datetime(2022, 1, 1)
+    rows = [(day, "credit", 1e16, 0), (day, "credit", 0.001, 0), (day, "debit", 0.004, 0)]
+    df = spark.createDataFrame(rows, "transaction_date timestamp_ntz, transaction_type string, amount double, is_anomaly int")
+    small = kpis.cash_flow_totals(df.where("amount < 1")).first()
+    assert (small["total_revenue"], small["total_expense"], small["net_cash_flow"]) == (0.001, 0.004, -0.003)
+    assert kpis.cash_flow_totals(df).first()["total_revenue"] == 1e16
+    assert kpis.kpi_report(df).first()["total_revenue"] == 1e16

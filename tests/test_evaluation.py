@@ -102,3 +102,19 @@ def test_sweep_with_equal_scores_and_negative_range(spark):
     for step, thr, tp, fp, fn, f1 in got:
         pred = s >= thr
         assert (tp, fp) == (int((pred & pos).sum()), int((pred & ~pos).sum()))
+
+
+@pytest.mark.parametrize("tied", [2_000, 20_000])
+def test_approximate_areas_with_many_tied_scores(spark, tied):
+    rng = random.Random(tied)
+    scores = [100.0 + i for i in range(100)] + [50.0] * tied + [round(rng.uniform(0, 60), 3) for _ in range(9_000)]
+    labels = [1] * 100 + [int(rng.random() < 0.05) for _ in range(tied + 9_000)]
+    df = _df(spark, scores, labels)
+    exact, near = ev.ranking_areas(df), ev.approx_ranking_areas(df)
+    assert abs(exact["pr_auc"] - near["pr_auc"]) < 0.005 and abs(exact["roc_auc"] - near["roc_auc"]) < 0.005
+
+
+def test_curve_of_an_empty_table(spark):
+    empty = _df(spark, [], [])
+    assert ev.pr_curve(empty).count() == 0
+    assert ev.approx_ranking_areas(empty) == {"roc_auc": None, "pr_auc": None}

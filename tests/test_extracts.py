@@ -6,13 +6,14 @@ import io
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import MISSING_TOKENS
-from ledgerlens.plans import tables as table_jobs
-from ledgerlens.schema import REQUIRED_COLUMNS, STORED_SCHEMA
+from ledgerlens.schema import REQUIRED_COLUMNS, STORED_SCHEMA, TRANSACTION_SCHEMA
 from ledgerlens.sources import extracts
-from ledgerlens.sources.tables import csv_sink, read_table
+from ledgerlens.sources.tables import csv_sink, read_csv_export, read_table
 
 
 def _brute_force_scan(rows):
@@ -61,20 +62,29 @@ def test_read_lines_numbers_every_line_across_blocks(spark):
         assert mine == [(i + 1, t) for i, t in enumerate(lines)]
 
 
-def test_csv_export_reads_back_without_loss(spark):
+@pytest.mark.parametrize("single_file", [True, False])
+def test_csv_export_reads_back_without_loss(spark, single_file):
     # Made-up rows with commas, quotes, spaces, Unicode and microsecond timestamps.
     rows = [
         ("T2", dt.datetime(2022, 1, 3, 4, 5, 6, 123456), "A", "debit ", 12.5, 'Café "Le, Bon"', " groceries",
          None, "web", 1, 2),
         ("T1", dt.datetime(2022, 1, 1), "A", None, -3.0, "M, Inc", "c", " North", None, 0, 1),
         ("T3", dt.datetime(2024, 6, 30, 23, 59, 59), "B", "credit", 12345678.91, "x" * 310, None, "r", "c", 0, 3),
+        ("T4", None, "B", "", 1e-7, 'two\nlines, "and"\r\nmore', "NA", "null", "\\", None, 5),
+        ("T5", None, "B", " ", 1e300, '"', "\n", "", "a\rb", 1, 4),
     ]
     df = spark.createDataFrame(rows, STORED_SCHEMA)
     path = os.path.join(tempfile.mkdtemp(prefix="export-"), "out")
-    csv_sink(df, path, "row_seq", single_file=True)
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")  # so that few rows still make several part files
+    try:
+        csv_sink(df, path, "row_seq", single_file=single_file)
+    finally:
+        spark.conf.set(name, before)
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
-    assert len(files) == 1
-    back = table_jobs.read_back_csv(spark, path).orderBy("line_no").collect()
+    assert (len(files) == 1) == single_file
+    back = read_csv_export(spark, path, TRANSACTION_SCHEMA).orderBy("line_no").collect()
     expected = sorted(rows, key=lambda r: r[-1])
-    assert [r["line_no"] for r in back] == [2, 3, 4]
+    assert [r["line_no"] for r in back] == [2, 3, 4, 5, 6]
     assert [tuple(r)[1:] for r in back] == [r[:-1] for r in expected]
