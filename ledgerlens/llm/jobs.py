@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (byte_bpe, exact_dedup, html_extraction, jaccard_join, lm_scoring, packing, quality_rules, repeated_passages, url_filter, warc)
+from ledgerlens.llm.storage import join_measured, stored
 from ledgerlens.session import run_folder
 
 HOST_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -60,7 +61,8 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How much each document reads like those labelled good and not toxic, against all documents."""
     labels = _table(spark, tables, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
     docs = _table(spark, tables, "documents").select("doc_id", "text")
-    marked = docs.join(labels.select("doc_id", (F.col("good") & ~F.col("toxic")).alias("target")), "doc_id", "left")
+    wanted = stored(labels.where(F.col("good") & ~F.col("toxic")).select("doc_id", F.lit(True).alias("target")), "target-documents")
+    marked = join_measured(docs, wanted, "doc_id", "left", 16)
     return lm_scoring.cross_entropy_difference(marked, "target")
 
 

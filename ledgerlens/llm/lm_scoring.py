@@ -6,26 +6,31 @@ model's advantage in bits: below zero, the document reads like the target. Its
 own words are left out of the counts that score it.
 
 A word's loss is the mean of its losses in a unigram and a bigram model, both
-smoothed. It splits into terms of the word, of its word pair and of the word before. Each n-gram therefore travels
-once, as a hash in a packed block, to where all its occurrences meet; there it
-is counted for both models and its terms are summed per document. No model is
-ever gathered or broadcast, and no n-gram is left out.
+smoothed. It splits into terms of the word, of its word pair and of the word
+before. Each n-gram therefore travels once, as a hash in a packed block, to where
+all its occurrences meet; there it is counted for both models and its terms are
+summed per document. The most frequent n-grams stay where they are: their counts,
+of which there are at most twice ``FREQUENT_EVERY``, go to the documents instead,
+so no block grows with one common word. No n-gram is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import shuffle_partitions
+from ledgerlens.llm.storage import bound_batches, shuffle_partitions
 from ledgerlens.llm.text_hashes import chunks, hash_words, mix, text_bytes
 
 SMOOTHING = 1.0
 VOCABULARY_SKETCH = 4096
+FREQUENT_EVERY = 20_000
+BLOCK_BYTES = 8_000_000
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -44,18 +49,72 @@ def vocabulary_size(texts: DataFrame) -> int:
     return count if count < VOCABULARY_SKETCH else int((count - 1) * 2**63 / last)
 
 
-def _packed_ngrams(blocks: int):
-    """Pack each text's words and word pairs (the last with the text's end): one row per block and chunk of texts."""
+def _ngrams(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the texts' words (odd) and word pairs (even; the last with the text's end), and the text each is in."""
+    words = hash_words(*text_bytes(part["text"]))
+    count = np.diff(words.bounds)
+    owner = np.repeat(np.arange(len(part), dtype=np.uint32), count)
+    after = np.append(words.hashes[1:], np.uint64(0))[: len(words.hashes)]
+    after[words.bounds[1:][count > 0] - 1] = 0
+    grams = np.concatenate([words.hashes | np.uint64(1), mix(words.hashes * _PAIR + after) & ~np.uint64(1)])
+    return grams, np.concatenate([owner, owner])
+
+
+def _places(names: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each n-gram stands in the sorted ``names``, and whether it does."""
+    if not len(names):
+        return np.zeros(len(grams), dtype=np.int64), np.zeros(len(grams), dtype=bool)
+    at = np.minimum(np.searchsorted(names, grams), len(names) - 1)
+    return at, names[at] == grams
+
+
+class Frequent(NamedTuple):
+    """The most frequent n-grams, sorted by hash, with their counts in both models."""
+
+    names: np.ndarray
+    everywhere: np.ndarray
+    wanted: np.ndarray
+
+
+def frequent_ngrams(texts: DataFrame, total_bytes: int, every: int) -> Frequent:
+    """Exact counts of n-grams that occur once in ``every`` bytes or more.
+
+    There are at most ``2 * every`` of them, as a text has at most two n-grams a
+    byte. One that occurs twice as often as that is always among them.
+    """
+
+    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batches, "text"):
+            found, times = np.unique(_ngrams(part)[0], return_counts=True)
+            many = times * every >= text_bytes(part["text"])[1][-1]
+            yield pa.RecordBatch.from_arrays([pa.array(found[many].view(np.int64)), pa.array(times[many])], ["gram", "n"])
+
+    sums = texts.mapInArrow(often, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    names = np.sort(sums.where(F.col("n") * every >= total_bytes).select("gram").toArrow()["gram"].to_numpy().astype(np.int64).view(np.uint64))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        everywhere, wanted = np.zeros(len(names), dtype=np.int64), np.zeros(len(names), dtype=np.int64)
+        for part in chunks(batches, "text"):
+            grams, owner = _ngrams(part)
+            at, there = _places(names, grams)
+            target = np.asarray(part["target"].to_pylist(), dtype=bool)[owner]
+            everywhere += np.bincount(at[there], minlength=len(names))
+            wanted += np.bincount(at[there & target], minlength=len(names))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(names))), pa.array(everywhere), pa.array(wanted)], ["at", "everywhere", "wanted"])
+
+    counts = texts.mapInArrow(count, "at bigint, everywhere bigint, wanted bigint").groupBy("at").agg(F.sum("everywhere").alias("e"), F.sum("wanted").alias("w"))
+    found = counts.orderBy("at").toArrow()
+    return Frequent(names, found["e"].to_numpy(), found["w"].to_numpy())
+
+
+def _packed_ngrams(blocks: int, frequent: np.ndarray):
+    """Pack the n-grams that aren't frequent: one row per block and chunk of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):
-            words = hash_words(*text_bytes(part["text"]))
-            count = np.diff(words.bounds)
-            owner = np.repeat(np.arange(len(part), dtype=np.uint32), count)
-            after = np.append(words.hashes[1:], np.uint64(0))[: len(words.hashes)]
-            after[words.bounds[1:][count > 0] - 1] = 0
-            grams = np.concatenate([words.hashes | np.uint64(1), mix(words.hashes * _PAIR + after) & ~np.uint64(1)])
-            owner = np.concatenate([owner, owner])
+            grams, owner = _ngrams(part)
+            rare = ~_places(frequent, grams)[1]
+            grams, owner = grams[rare], owner[rare]
             block = (mix(grams) % np.uint64(blocks)).astype(np.int32)
             order = np.argsort(block.astype(np.int64) << 32 | owner, kind="stable")
             grams, owner, bounds = grams[order], owner[order], np.searchsorted(block[order], np.arange(blocks + 1))
@@ -73,12 +132,44 @@ def _packed_ngrams(blocks: int):
     return run
 
 
-def _block_terms(vocabulary: int, match: float):
-    """Count every n-gram of a block for both models and sum its terms per document.
+class Losses(NamedTuple):
+    """Turns counts into loss differences; ``match`` scales target counts to the size of the background."""
 
-    A document's own occurrences are left out of the counts that score it, and
-    target counts are scaled by ``match`` to the size of the background.
-    """
+    vocabulary: int
+    match: float
+
+    def terms(self, word: np.ndarray, everywhere: np.ndarray, wanted: np.ndarray, own: np.ndarray, in_target: np.ndarray) -> np.ndarray:
+        """The term of each occurrence, without its document's ``own`` occurrences in the counts."""
+        background, matched = everywhere - own, self.match * (wanted - own * in_target)
+        rare = np.log2((background + SMOOTHING) / (matched + SMOOTHING))
+        whole = SMOOTHING * self.vocabulary
+        return np.where(word, rare - np.log2((background + whole) / (matched + whole)), rare) / 2
+
+
+def _own_counts(owner: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """For each occurrence, how often its document has the n-gram."""
+    _, same, own = np.unique(owner.astype(np.int64) << 32 | gram, return_inverse=True, return_counts=True)
+    return own[same]
+
+
+def _frequent_terms(losses: Losses, frequent: Frequent):
+    """Sum the terms of frequent n-grams per document, where the document is."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batches, "text"):
+            grams, owner = _ngrams(part)
+            at, there = _places(frequent.names, grams)
+            at, owner, word = at[there], owner[there], (grams[there] & np.uint64(1)).astype(bool)
+            target = np.asarray(part["target"].to_pylist(), dtype=bool)[owner]
+            term = losses.terms(word, frequent.everywhere[at], frequent.wanted[at], _own_counts(owner, at), target)
+            sums, words = np.bincount(owner, term, len(part)), np.bincount(owner[word], minlength=len(part))
+            yield pa.RecordBatch.from_arrays([part["row"], pa.array(sums, pa.float64()), pa.array(words)], ["row", "difference", "words"])
+
+    return run
+
+
+def _block_terms(losses: Losses):
+    """Count every n-gram of a block for both models and sum its terms per document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[tuple[bytes, ...]]] = {}
@@ -88,18 +179,14 @@ def _block_terms(vocabulary: int, match: float):
         for block in list(held):
             parts = held.pop(block)
             grams, rows, times, target = (np.frombuffer(b"".join(p[i] for p in parts), t) for i, t in enumerate((np.uint32, np.int64, np.uint32, bool)))
+            del parts
             distinct, where = np.unique(grams, return_inverse=True)
             in_target = np.repeat(target, times)
-            owner = np.repeat(np.arange(len(rows), dtype=np.int64), times)
-            _, same, own = np.unique(owner << 32 | where, return_inverse=True, return_counts=True)
-            own = own[same]
+            own = _own_counts(np.repeat(np.arange(len(rows), dtype=np.int64), times), where)
             everywhere = np.bincount(where, minlength=len(distinct))
             wanted = np.bincount(where[in_target], minlength=len(distinct))
-            word = (distinct & np.uint32(1)).astype(bool)
             word = (grams & np.uint32(1)).astype(bool)
-            background, matched = everywhere[where] - own, match * (wanted[where] - own * in_target)
-            advantage = lambda added: np.log2((background + added) / (matched + added))
-            term = np.where(word, advantage(SMOOTHING) - advantage(SMOOTHING * vocabulary), advantage(SMOOTHING)) / 2
+            term = losses.terms(word, everywhere[where], wanted[where], own, in_target)
             starts = np.concatenate([[0], np.cumsum(times[:-1], dtype=np.int64)])
             sums, words = np.add.reduceat(term, starts), np.add.reduceat(word.astype(np.int64), starts)
             yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(sums), pa.array(words)], ["row", "difference", "words"])
@@ -107,25 +194,31 @@ def _block_terms(vocabulary: int, match: float):
     return run
 
 
-def cross_entropy_difference(docs: DataFrame, target_col: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, target_col: str, id_col: str = "doc_id", text_col: str = "text",
+                             frequent_every: int = FREQUENT_EVERY) -> DataFrame:
     """Score every document: id, n_words and score, in bits per word; the lower, the more like the target.
 
     ``target_col`` is a BOOLEAN column that marks the target model's documents;
     null counts as false. A text without words has a null score. Documents that
     repeat an id count as one text, with one row. Without
     any target document all words are equally unlikely there, and scores only
-    show how common a document's words are. Other columns are not read.
+    show how common a document's words are. ``frequent_every`` says which n-grams
+    count as frequent; it changes how the work is spread, not the scores. Other
+    columns are not read.
     """
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("row"), F.coalesce(F.col(target_col), F.lit(False)).alias("target"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    blocks = shuffle_partitions(docs)
-    packed = texts.mapInArrow(_packed_ngrams(blocks), "block int, grams binary, rows binary, times binary, target binary")
+    bound_batches(docs)
     size = F.octet_length("text")
     everything, target = texts.agg(F.sum(size), F.sum(F.when(F.col("target"), size))).first()
-    model = _block_terms(vocabulary_size(texts), everything / target if target else 1.0)
-    terms = packed.repartition(blocks, "block").mapInArrow(model, "row bigint, difference double, words bigint")
+    blocks = max(shuffle_partitions(docs), (everything or 0) // BLOCK_BYTES)
+    frequent = frequent_ngrams(texts, everything or 0, frequent_every)
+    losses = Losses(vocabulary_size(texts), everything / target if target else 1.0)
+    packed = texts.mapInArrow(_packed_ngrams(blocks, frequent.names), "block int, grams binary, rows binary, times binary, target binary")
+    terms = packed.repartition(blocks, "block").mapInArrow(_block_terms(losses), "row bigint, difference double, words bigint")
+    terms = terms.union(texts.mapInArrow(_frequent_terms(losses, frequent), terms.schema))
 
     totals = terms.groupBy("row").agg(F.sum("difference").alias("difference"), F.sum("words").alias("n_words"))
     rows = texts.select("row").join(totals, "row", "left").groupBy("row").agg(F.first("difference").alias("difference"), F.first("n_words").alias("n_words"))
     own = F.when(F.col("row") > -(2**63), F.col("row"))
-    return rows.select(own.alias(id_col), F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("difference") / F.col("n_words")).alias("score"))
+    return rows.select(own.alias(id_col), F.coalesce("n_words", F.lit(0)).alias("n_words"), F.try_divide("difference", "n_words").alias("score"))
