@@ -153,23 +153,27 @@ def _own_counts(owner: np.ndarray, gram: np.ndarray) -> np.ndarray:
 
 
 def _frequent_terms(losses: Losses, frequent: Frequent):
-    """Sum the terms of frequent n-grams per document, where the document is."""
+    """Count each document's words and sum the terms of its frequent n-grams, where the document is."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):
             grams, owner = _ngrams(part)
+            words = np.bincount(owner[: len(owner) // 2], minlength=len(part))
             at, there = _places(frequent.names, grams)
             at, owner, word = at[there], owner[there], (grams[there] & np.uint64(1)).astype(bool)
             target = np.asarray(part["target"].to_pylist(), dtype=bool)[owner]
             term = losses.terms(word, frequent.everywhere[at], frequent.wanted[at], _own_counts(owner, at), target)
-            sums, words = np.bincount(owner, term, len(part)), np.bincount(owner[word], minlength=len(part))
+            sums = np.bincount(owner, term, len(part))
             yield pa.RecordBatch.from_arrays([part["row"], pa.array(sums, pa.float64()), pa.array(words)], ["row", "difference", "words"])
 
     return run
 
 
-def _block_terms(losses: Losses):
-    """Count every n-gram of a block for both models and sum its terms per document."""
+def _block_terms(losses: Losses, places: int):
+    """Count every n-gram of a block for both models and sum its terms per document.
+
+    The sums are packed by the place, one of ``places``, where a document's sums meet.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[tuple[bytes, ...]]] = {}
@@ -188,12 +192,27 @@ def _block_terms(losses: Losses):
             word = (grams & np.uint32(1)).astype(bool)
             term = losses.terms(word, everywhere[where], wanted[where], own, in_target)
             starts = np.concatenate([[0], np.cumsum(times[:-1], dtype=np.int64)])
-            sums, words = np.add.reduceat(term, starts), np.add.reduceat(word.astype(np.int64), starts)
-            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(sums), pa.array(words)], ["row", "difference", "words"])
+            sums, place = np.add.reduceat(term, starts), (mix(rows.view(np.uint64)) % np.uint64(places)).astype(np.int32)
+            order = np.lexsort((rows, place))
+            rows, sums = rows[order], sums[order].astype(np.float32)
+            bounds = np.searchsorted(place[order], np.arange(places + 1))
+            full = np.flatnonzero(bounds[1:] > bounds[:-1])
+            packed = [[x[bounds[b] : bounds[b + 1]].tobytes() for b in full] for x in (rows, sums)]
+            yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), *(pa.array(x, pa.binary()) for x in packed)], ["place", "rows", "sums"])
 
     return run
 
 
+def _document_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up what the blocks have sent for each document; all of it is in one partition."""
+    rows, sums = np.zeros(0, dtype=np.int64), np.zeros(0)
+    for batch in batches:
+        new = [np.frombuffer(b"".join(batch[c].to_pylist()), t) for c, t in (("rows", np.int64), ("sums", np.float32))]
+        rows, where = np.unique(np.concatenate([rows, new[0]]), return_inverse=True)
+        sums = np.bincount(where, np.concatenate([sums, new[1]]), len(rows))
+    yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(sums, pa.float64()), pa.array(np.zeros(len(rows), dtype=np.int64))], ["row", "difference", "words"])
+
+
 def cross_entropy_difference(docs: DataFrame, target_col: str, id_col: str = "doc_id", text_col: str = "text",
                              frequent_every: int = FREQUENT_EVERY) -> DataFrame:
     """Score every document: id, n_words and score, in bits per word; the lower, the more like the target.
@@ -215,7 +234,8 @@ def cross_entropy_difference(docs: DataFrame, target_col: str, id_col: str = "do
     frequent = frequent_ngrams(texts, everything or 0, frequent_every)
     losses = Losses(vocabulary_size(texts), everything / target if target else 1.0)
     packed = texts.mapInArrow(_packed_ngrams(blocks, frequent.names), "block int, grams binary, rows binary, times binary, target binary")
-    terms = packed.repartition(blocks, "block").mapInArrow(_block_terms(losses), "row bigint, difference double, words bigint")
+    terms = packed.repartition(blocks, "block").mapInArrow(_block_terms(losses, blocks), "place int, rows binary, sums binary")
+    terms = terms.repartition(blocks, "place").mapInArrow(_document_sums, "row bigint, difference double, words bigint")
     terms = terms.union(texts.mapInArrow(_frequent_terms(losses, frequent), terms.schema))
 
     totals = terms.groupBy("row").agg(F.sum("difference").alias("difference"), F.sum("words").alias("n_words"))
