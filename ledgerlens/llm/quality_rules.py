@@ -2,10 +2,11 @@
 
 A line is found by the hash of its normalised words. It counts as boilerplate of
 a host when it stands in more than ``max_documents`` unrelated documents there.
-Copies and near copies share most of their shingles, and so mostly their
-smallest shingle hash; documents with the same smallest hash count once, and a
-line whose documents are mostly relatives of each other is no boilerplate. So a
-text that was copied a thousand times isn't taken for a template.
+Documents are told apart by what they say outside the lines that the host shares,
+so a template stays one however much of each text it fills. Copies have nothing
+of their own, and near copies only edited versions of shared lines; each group of
+them counts about once. So a text that was copied a thousand times isn't taken
+for a template.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from ledgerlens.llm.text_hashes import SHINGLE_WORDS, chunks, hash_words, mix, t
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MAX_DOCUMENTS = 20
-MIN_UNRELATED = 0.5
 MIN_LEFT = 0.3
+SHORT_LINE = 12
+LINE_SHINGLES = 8
 
 _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -60,6 +62,29 @@ def _line_hashes(data: np.ndarray, offsets: np.ndarray, words) -> tuple[np.ndarr
     return mix(sums), ends - first, np.searchsorted(offsets, starts, side="right") - 1
 
 
+def _line_marks(hashes: np.ndarray, runs: np.ndarray, lines: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks that a line shares with edited versions of itself, and where each line's marks begin.
+
+    They are the line's own hash and, up to ``SHORT_LINE`` words, a hash of the
+    line without each one of its words, else its smallest shingle hashes. Under
+    three words, no edited version can be told from another line.
+    """
+    first = np.cumsum(sizes) - sizes
+    owner = np.repeat(np.arange(len(lines)), sizes)
+    place, size = np.arange(len(owner)) - first[owner], sizes[owner]
+    terms = mix(hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    gaps = np.flatnonzero((size >= 3) & (size <= SHORT_LINE))
+    others = np.add.reduceat(terms, first)[owner[gaps]] - terms[gaps]
+    whole = np.flatnonzero((size > SHORT_LINE) & (place + SHINGLE_WORDS <= size))
+    whole = whole[np.lexsort((runs[whole], owner[whole]))]
+    rank = np.arange(len(whole)) - np.searchsorted(owner[whole], owner[whole])
+    least = whole[rank < LINE_SHINGLES]
+    marks = np.concatenate([lines, mix(others + place[gaps].astype(np.uint64)), runs[least]])
+    owners = np.concatenate([np.arange(len(lines)), owner[gaps], owner[least]])
+    order = np.argsort(owners, kind="stable")
+    return marks[order].view(np.int64), np.searchsorted(owners[order], np.arange(len(lines) + 1))
+
+
 def words_before(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """How many words begin before each of the byte positions ``starts``, which begin lines or texts."""
     inside = ~np.isin(data, np.array([32, 9, 10, 11, 12, 13], dtype=np.uint8))
@@ -84,42 +109,70 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines, sizes, owners = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
             symbols = letters = np.zeros(len(offsets), dtype=np.int64)
         line_bounds = np.searchsorted(owners, np.arange(len(part) + 1))
-        measures, signatures = [], []
+        measures = []
         for i, text in enumerate(texts.to_pylist()):
             start, stop = int(words.bounds[i]), int(words.bounds[i + 1])
             own = runs[start : max(start, stop - SHINGLE_WORDS + 1)]
             seen = [x for x in text.split("\n") if x.strip(WHITE_SPACE)]
             measures.append((stop - start, letters[i + 1] - letters[i], symbols[i + 1] - symbols[i],
                              len(seen) - len(set(seen)), repeated_words(own, stop - start)))
-            alone = own if len(own) else words.hashes[start:stop]
-            signatures.append(int(alone.min().view(np.int64)) if len(alone) else 0)
-        columns = [part["id"], part["key"], part["host"], pa.array(signatures, pa.int64())]
+        columns = [part["id"], part["key"], part["host"]]
         columns += [pa.array(np.array([m[i] for m in measures], dtype=np.int64)) for i in range(len(_MEASURES))]
-        pairs = pa.StructArray.from_arrays([pa.array(lines.view(np.int64)), pa.array(sizes)], ["line", "words"])
-        columns.append(pa.ListArray.from_arrays(pa.array(line_bounds.astype(np.int32)), pairs))
-        yield pa.RecordBatch.from_arrays(columns, ["id", "key", "host", "signature", *_MEASURES, "lines"])
+        marks, bounds = _line_marks(words.hashes, runs, lines, sizes) if len(lines) else (np.zeros(0, np.int64), np.zeros(1, np.int64))
+        least = np.minimum.reduceat(marks, bounds[:-1]) if len(lines) else marks
+        short_marks = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array((marks >> 32).astype(np.int32)))
+        found = pa.StructArray.from_arrays([pa.array(lines.view(np.int64)), pa.array(sizes), pa.array(least), short_marks], ["line", "words", "least", "marks"])
+        columns.append(pa.ListArray.from_arrays(pa.array(line_bounds.astype(np.int32)), found))
+        yield pa.RecordBatch.from_arrays(columns, ["id", "key", "host", *_MEASURES, "lines"])
 
 
 def measure(docs: DataFrame, id_col: str, host_col: str, text_col: str, key_col: str | None = None) -> DataFrame:
-    """One stored row per document: base measures, and hash and length of each line with a word.
+    """One stored row per document: base measures, and hash, length and marks of each line with a word.
 
     ``key_col`` names a BIGINT column to carry along as ``key``.
     """
     key = F.col(key_col) if key_col else F.lit(0).cast("long")
-    schema = "id bigint, key bigint, host string, signature bigint, " + ", ".join(f"{m} bigint" for m in _MEASURES)
+    schema = "id bigint, key bigint, host string, " + ", ".join(f"{m} bigint" for m in _MEASURES)
     found = docs.select(
         F.col(id_col).cast("long").alias("id"), key.alias("key"), F.coalesce(F.col(host_col), F.lit("")).alias("host"), F.col(text_col).alias("text")
-    ).mapInArrow(_measure, schema + ", lines array<struct<line: bigint, words: bigint>>")
+    ).mapInArrow(_measure, schema + ", lines array<struct<line: bigint, words: bigint, least: bigint, marks: array<int>>>")
     return stored(found.withColumn("row", F.monotonically_increasing_id()), "quality-measures")
 
 
+def _told_apart(measured: DataFrame, max_documents: int) -> DataFrame:
+    """(host, own, shared) of every document: what tells it from unrelated ones, and its lines that the host shares.
+
+    ``own`` is the smallest mark outside the lines that more than
+    ``max_documents`` documents share, and outside edited versions of such lines.
+    Where nothing is left, it is the rarest of the shared lines, which copies of
+    one text have in common.
+    """
+    lines = measured.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.least", "l.marks")
+    counts = measured.select("host", F.explode(F.array_distinct("lines.line")).alias("line")).groupBy("host", "line").agg(F.count("*").alias("documents"))
+    shared = stored(counts.where(F.col("documents") > max_documents), "shared-lines")
+    marks = stored(
+        join_measured(lines, shared, ["host", "line"], "left_semi", 56).select("host", F.explode("marks").alias("mark")).distinct()
+        .withColumn("known", F.lit(True)),
+        "shared-marks",
+    )
+    marked = join_measured(lines.withColumn("mark", F.explode("marks")).drop("marks"), marks, ["host", "mark"], "left", 48)
+    judged = marked.groupBy("row", "host", "line").agg(F.min("least").alias("least"), F.max("known").alias("known"))
+    rarest = F.min(F.when(F.col("documents").isNotNull(), F.struct("documents", "line")))["line"]
+    return stored(
+        join_measured(judged, shared, ["host", "line"], "left", 56).groupBy("row", "host").agg(
+            F.coalesce(F.min(F.when(F.col("known").isNull(), F.col("least"))), rarest, F.lit(0)).alias("own"),
+            F.collect_list(F.when(F.col("documents").isNotNull(), F.col("line"))).alias("shared"),
+        ).drop("row"),
+        "documents-told-apart",
+    )
+
+
 def frequent_lines(measured: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """(host, line) of every line in more than ``max_documents`` documents of the host that are mostly unrelated."""
-    seen = measured.select("row", "host", "signature", F.explode(F.array_distinct("lines.line")).alias("line"))
-    related = seen.groupBy("host", "line", "signature").agg(F.count("*").alias("documents"))
-    lines = related.groupBy("host", "line").agg(F.count("*").alias("unrelated"), F.sum("documents").alias("documents"))
-    limit = (F.col("unrelated") > max_documents) & (F.col("unrelated") >= MIN_UNRELATED * F.col("documents"))
-    return stored(lines.where(limit).select("host", "line"), "frequent-lines")
+    """(host, line) of every line in more than ``max_documents`` unrelated documents of the host."""
+    apart = _told_apart(measured, max_documents)
+    groups = apart.select("host", "own", F.explode("shared").alias("line")).distinct()
+    lines = groups.groupBy("host", "line").agg(F.count("*").alias("unrelated"))
+    return stored(lines.where(F.col("unrelated") > max_documents).select("host", "line"), "frequent-lines")
 
 
 def judge(measured: DataFrame, frequent: DataFrame) -> DataFrame:
