@@ -1,7 +1,9 @@
 """Quality rules: what one document shows by itself, and lines that many documents of a host share.
 
 A line is found by the hash of its normalised words. It counts as boilerplate of
-a host when it stands in more than ``max_documents`` unrelated documents there.
+a host when it stands in more than ``MAX_SHARE`` of the unrelated documents there,
+and in more than ``max_documents``. The share keeps ordinary short lines, which
+any large host repeats by chance, whatever the host's size.
 Documents are told apart by what they say outside the lines that the host shares,
 so a template stays one however much of each text it fills. Copies have nothing
 of their own, and near copies only edited versions of shared lines; each group of
@@ -24,6 +26,7 @@ from ledgerlens.llm.text_hashes import SHINGLE_WORDS, chunks, hash_words, mix, t
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MAX_DOCUMENTS = 20
+MAX_SHARE = 0.04
 MIN_LEFT = 0.3
 SHORT_LINE = 12
 LINE_SHINGLES = 8
@@ -168,11 +171,14 @@ def _told_apart(measured: DataFrame, max_documents: int) -> DataFrame:
 
 
 def frequent_lines(measured: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """(host, line) of every line in more than ``max_documents`` unrelated documents of the host."""
+    """(host, line) of every line in more than ``max_documents`` and ``MAX_SHARE`` of the host's unrelated documents."""
     apart = _told_apart(measured, max_documents)
     groups = apart.select("host", "own", F.explode("shared").alias("line")).distinct()
     lines = groups.groupBy("host", "line").agg(F.count("*").alias("unrelated"))
-    return stored(lines.where(F.col("unrelated") > max_documents).select("host", "line"), "frequent-lines")
+    often = stored(lines.where(F.col("unrelated") > max_documents), "often-seen-lines")
+    hosts = stored(apart.select("host", "own").distinct().groupBy("host").agg(F.count("*").alias("all_unrelated")), "host-sizes")
+    frequent = join_measured(often, hosts, "host", "inner", 48).where(F.col("unrelated") > MAX_SHARE * F.col("all_unrelated"))
+    return stored(frequent.select("host", "line"), "frequent-lines")
 
 
 def judge(measured: DataFrame, frequent: DataFrame) -> DataFrame:
