@@ -3,13 +3,15 @@
 Pages of one host share templates. Their element paths are merged into one tree
 per host, and each node gets an importance: the entropy of its child tags
 (presentation) and of its texts (content) over the host's pages, whichever is
-larger, where 1 means that all pages differ. Nodes of low importance repeat from
+larger, where 1 means that all pages differ. Copies of a page count once, so that
+an article copied often isn't taken for a template. Nodes of low importance repeat from
 page to page and are removed, besides elements whose tag, role or class says
 that they hold no article text.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -124,12 +126,18 @@ def extract(page: str, repeated: frozenset[str] = frozenset()) -> str:
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page, every node with text: the tags below it and the text in it, both as one string."""
+    """For each page, every node with text: the tags below it and the text in it, both as one string.
+
+    ``page`` is a hash of all blocks that aren't noise, the same for copies.
+    """
     for part in chunks(batches, "html"):
-        hosts, nodes, values = [], [], []
+        hosts, nodes, values, copies = [], [], [], []
         for host, page in zip(part["host"].to_pylist(), part["html"].to_pylist()):
             texts: dict[str, list[str]] = {}
+            seen = hashlib.blake2b(digest_size=8)
             for node, noise, within, text in read_blocks(page or ""):
+                if not noise:
+                    seen.update(f"{node}\n{text}\n".encode(errors="replace"))
                 if not noise and not (within and node.rpartition("/")[2] in _TEXT | _MAIN):
                     texts.setdefault(node, []).append(text)
                     parent, _, child = node.rpartition("/")
@@ -137,18 +145,21 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hosts += [host] * len(texts)
             nodes += texts
             values += ["\n".join(x) for x in texts.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (hosts, nodes, values)], ["host", "node", "value"])
+            copies += [int.from_bytes(seen.digest(), "big", signed=True)] * len(texts)
+        columns = [pa.array(x, pa.string()) for x in (hosts, nodes, values)]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(copies, pa.int64())], ["host", "node", "value", "page"])
 
 
 def repeated_nodes(pages: DataFrame) -> DataFrame:
     """Merge the pages of each host into one tree and list its nodes of low importance: (host, nodes).
 
     ``pages`` has the columns host and html. A node's importance is the entropy
-    of what it holds over the pages that have it, divided by the largest
-    possible one. A node on fewer than ``MIN_PAGES`` pages is not judged.
+    of what it holds over the different pages that have it, divided by the largest
+    possible one. A node on fewer than ``MIN_PAGES`` different pages is not judged.
     """
-    values = pages.select("host", "html").mapInArrow(_nodes, "host string, node string, value string")
-    counts = values.groupBy("host", "node", F.xxhash64("value").alias("value")).agg(F.count("*").alias("n"))
+    values = pages.select("host", "html").mapInArrow(_nodes, "host string, node string, value string, page bigint")
+    different = values.select("host", "node", F.xxhash64("value").alias("value"), "page").distinct()
+    counts = different.groupBy("host", "node", "value").agg(F.count("*").alias("n"))
     tree = counts.groupBy("host", "node").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("weighted"))
     importance = (F.log("pages") - F.col("weighted") / F.col("pages")) / F.log("pages")
     low = tree.where(F.col("pages") >= MIN_PAGES).where(importance < MIN_IMPORTANCE)
