@@ -46,8 +46,3 @@ def time_feature_columns(ts: Column | str) -> dict[str, Column]:
         "day_of_week_sin": dow_sin,
         "day_of_week_cos": dow_cos,
     }
-
-
-def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 of a naive timestamp, as BIGINT."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))

@@ -8,11 +8,11 @@ join sides have one row per key and are broadcast by adaptive execution when
 they are small, while skewed join partitions are split when they are not.
 
 The rolling statistics need the rows of an account in order. A window over
-the whole account would put a hot account in one task, so accounts with many
-rows are cut into ordered chunks of their order key, each chunk is windowed on
-its own, and the few rows at the start of each chunk, whose frames reach into
-the previous chunk, are recomputed from a small table of chunk edges. The
-result is exact whatever the chunk sizes.
+the whole account would put a hot account in one task, so the rows of large
+accounts are dealt out in order into chunks of bounded size, each chunk is
+windowed on its own, and the few rows at the start of each chunk, whose frames
+reach into the previous chunk, are recomputed from a small table of chunk
+edges. The result is exact whatever the chunk sizes.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerlens.functions.calendar import calendar_date, epoch_micros, time_feature_columns
+from ledgerlens.functions.calendar import calendar_date, time_feature_columns
+from ledgerlens.operators.ordering import ordered_chunks
 from ledgerlens.schema import MONEY
 
 FEATURE_COLUMNS = [
@@ -32,8 +32,8 @@ FEATURE_COLUMNS = [
     "merchant_freq", "category_freq",
 ]
 
-# Rows per chunk of a large account.
-CHUNK_ROWS = 10_000
+# Rows per chunk of a large account: a few dozen megabytes to sort in one task.
+CHUNK_ROWS = 200_000
 
 
 def _mean_amount(value: str = "amount") -> Column:
@@ -41,30 +41,9 @@ def _mean_amount(value: str = "amount") -> Column:
     return F.try_divide(F.sum(F.col(value).cast(MONEY)).cast("double"), F.count(value))
 
 
-def _order_number(df: DataFrame, order_by: Sequence[str]) -> Column:
-    """A numeric key that never decreases along ``order_by``, used to cut accounts into chunks."""
-    first = order_by[0]
-    dtype = df.schema[first].dataType
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return epoch_micros(first)
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(F.col(first)).cast("bigint")
-    return F.col(first).cast("bigint")
-
-
-def account_stats(df: DataFrame, key: str = "account_id", value: str = "amount",
-                  order_by: Sequence[str] = ("row_seq",)) -> DataFrame:
-    """One row per account: txn_count, mean_account_amount and the order-key range used for chunking."""
-    o = _order_number(df, list(order_by))
-    return df.groupBy(key).agg(
-        F.count(value).alias("txn_count"),
-        _mean_amount(value).alias("mean_account_amount"),
-        F.count(F.lit(1)).alias("_n"),
-        F.min(o).alias("_omin"),
-        F.max(o).alias("_omax"),
-    )
-
-
+def account_stats(df: DataFrame, key: str = "account_id", value: str = "amount") -> DataFrame:
+    """One row per account: txn_count and mean_account_amount."""
+    return df.groupBy(key).agg(F.count(value).alias("txn_count"), _mean_amount(value).alias("mean_account_amount"))
 
 
 def account_txn_count(df: DataFrame, key: str = "account_id", value: str = "amount") -> DataFrame:
@@ -120,6 +99,26 @@ def time_features(df: DataFrame, ts: str = "transaction_date") -> DataFrame:
     return df.withColumns(time_feature_columns(ts))
 
 
+def _rolled(df: DataFrame, value: str, by: Sequence[str], order_by: Sequence[str], n: int) -> DataFrame:
+    """Add rolling_mean and rolling_std over each row and the n - 1 rows before it within ``by``."""
+    frame = Window.partitionBy(*by).orderBy(*order_by).rowsBetween(-(n - 1), 0)
+    return df.withColumns({"rolling_mean": F.avg(value).over(frame), "rolling_std": F.stddev_samp(value).over(frame)})
+
+
+def _rolled_in_chunks(chunked: DataFrame, value: str, key: str, order_by: Sequence[str], n: int) -> DataFrame:
+    """``_rolled`` within ``key``, for rows that are cut into ordered chunks (``_chunk``)."""
+    up = Window.partitionBy(key, "_chunk").orderBy(*order_by)
+    whole = up.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = _rolled(chunked, value, [key, "_chunk"], order_by, n).withColumns(
+        {"_place": F.row_number().over(up), "_size": F.count(F.lit(1)).over(whole)})
+    first = F.col("_place") < n
+    # The first and last n - 1 rows of every chunk, a small share of all. They
+    # hold every row that the frame of a chunk's first rows can reach.
+    edges = local.where(first | (F.col("_size") - F.col("_place") < n - 1))
+    return local.where(~first).unionByName(_rolled(edges, value, [key], order_by, n).where(first)).drop(
+        "_chunk", "_place", "_size")
+
+
 def rolling_stats(df: DataFrame, n: int = 10, order_by: Sequence[str] = ("row_seq",), key: str = "account_id",
                   value: str = "amount", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Add rolling_mean, rolling_std and rolling_zscore over each row and up to n-1 rows before it.
@@ -127,50 +126,22 @@ def rolling_stats(df: DataFrame, n: int = 10, order_by: Sequence[str] = ("row_se
     The frame is the row and the ``n - 1`` rows of the same ``key`` just before
     it in ``order_by`` (which must be unique within a key). rolling_std is the
     sample deviation (null for a one-row frame); rolling_zscore is
-    (value - mean) / std, and 0 where that is undefined.
-
-    If ``df`` already carries the chunking columns of ``account_stats``
-    (``_n``, ``_omin``, ``_omax``) they are reused; otherwise they are joined.
+    (value - mean) / std, and 0 where that is undefined. Keys with more than
+    ``chunk_rows`` rows are cut into chunks first, which are written once.
     """
     order_by = list(order_by)
-    if not {"_n", "_omin", "_omax"} <= set(df.columns):
-        o = _order_number(df, order_by)
-        ranges = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_omin"), F.max(o).alias("_omax"))
-        df = df.join(ranges, key, "left")
-    o = _order_number(df, order_by)
-    k = F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("bigint")
-    span = (F.col("_omax") - F.col("_omin") + F.lit(1)).cast("double")
-    chunk = F.when((k <= 1) | o.isNull(), F.lit(0).cast("bigint")).otherwise(
-        F.least(k - 1, F.floor((o - F.col("_omin")).cast("double") / span * k).cast("bigint")))
-    # A join above may have left all rows of an account in one partition, which
-    # would satisfy the window; deal them out by chunk.
-    chunked = df.withColumn("_k", k).withColumn("_chunk", chunk).repartition(key, "_chunk")
-
-    ordered = Window.partitionBy(key, "_chunk").orderBy(*order_by)
-    frame = ordered.rowsBetween(-(n - 1), 0)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = chunked.withColumns({
-        "rolling_mean": F.avg(value).over(frame),
-        "rolling_std": F.stddev_samp(value).over(frame),
-        "_rn": F.row_number().over(ordered),
-        "_cnt": F.count(F.lit(1)).over(whole),
-    })
-    # Null ordering values fall in chunk 0 with the account's other early rows.
-    head = F.coalesce((F.col("_k") > 1) & (F.col("_chunk") > 0) & (F.col("_rn") <= n - 1), F.lit(False))
-    tail = F.coalesce((F.col("_k") > 1) & (F.col("_cnt") - F.col("_rn") < n - 1), F.lit(False))
-
-    # The first rows of every later chunk and the last rows of every chunk of
-    # the large accounts: at most 2(n-1) rows per chunk, a small share of them.
-    edges = local.where(head | tail).withColumn("_fix", head)
-    across = Window.partitionBy(key).orderBy(*order_by).rowsBetween(-(n - 1), 0)
-    fixed = (edges.withColumns({
-        "rolling_mean": F.avg(value).over(across),
-        "rolling_std": F.stddev_samp(value).over(across),
-    }).where(F.col("_fix")).drop("_fix"))
-    combined = local.where(~head).unionByName(fixed)
+    large = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > chunk_rows)
+    n_large = large.agg(F.sum("_n")).first()[0] or 0
+    if n_large:
+        keys = large.select(key)
+        chunked = ordered_chunks(df.join(keys, key, "left_semi"), key, order_by, chunk_rows, n_large)
+        rolled = _rolled(df.join(keys, key, "left_anti"), value, [key], order_by, n).unionByName(
+            _rolled_in_chunks(chunked, value, key, order_by, n))
+    else:
+        rolled = _rolled(df, value, [key], order_by, n)
     zscore = F.when(F.col("rolling_std") > 0,
                     (F.col(value) - F.col("rolling_mean")) / F.col("rolling_std")).otherwise(F.lit(0.0))
-    return combined.withColumn("rolling_zscore", zscore).drop("_k", "_chunk", "_rn", "_cnt")
+    return rolled.withColumn("rolling_zscore", zscore)
 
 
 def anomaly_features(df: DataFrame, order_by: Sequence[str] = ("row_seq",), key: str = "account_id",
@@ -178,9 +149,8 @@ def anomaly_features(df: DataFrame, order_by: Sequence[str] = ("row_seq",), key:
                      carry: Sequence[str] = ()) -> DataFrame:
     """The eleven model features, with transaction_id and is_anomaly, one row per input row.
 
-    One aggregate gives each account's count, mean and order range; the rolling
-    window is the only step that moves whole rows across the cluster, and it is
-    keyed by (account, chunk) so that no task holds a whole large account.
+    The rolling window is the only step that moves whole rows across the
+    cluster, and no task of it holds a whole large account.
     ``carry`` names input columns passed through unchanged (prefixed ``src_``),
     so that scored rows need no join back to the input.
     """
@@ -191,13 +161,14 @@ def anomaly_features(df: DataFrame, order_by: Sequence[str] = ("row_seq",), key:
                      *[F.col(c).alias(f"src_{c}") for c in carry])
     # Every whole-history count is aggregated from the pruned scan itself, so
     # the rolling window is computed once and only joined against small tables.
-    stats = account_stats(base, key, "amount", order_by)
+    stats = account_stats(base, key)
     merchants = pair_counts(base, "merchant", "merchant_freq", key)
     categories = pair_counts(base, "category", "category_freq", key)
     days = (base.withColumn("txn_date", calendar_date("transaction_date"))
             .groupBy(key, "txn_date").agg(F.count(F.lit(1)).alias("txn_per_day")))
-    rolled = rolling_stats(base.join(stats, key, "left"), 10, order_by, key, "amount", chunk_rows)
-    rolled = (rolled.join(merchants, [key, "merchant"], "left")
+    rolled = rolling_stats(base, 10, order_by, key, "amount", chunk_rows)
+    rolled = (rolled.join(stats, key, "left")
+              .join(merchants, [key, "merchant"], "left")
               .join(categories, [key, "category"], "left")
               .withColumn("txn_date", calendar_date("transaction_date"))
               .join(days, [key, "txn_date"], "left"))

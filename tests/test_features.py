@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
+from ledgerlens.operators.ordering import ordered_chunks
 from ledgerlens.sources.tables import read_table
 
 
@@ -91,8 +92,8 @@ def test_features_shuffle_whole_rows_once_and_prune_the_scan(spark, root):
     import os
     from ledgerlens.plans import ledger_reports
     plan = _plan(ledger_reports.anomaly_features(spark, os.path.join(root, "sf0.01")))
-    keyed = [line for line in plan.splitlines() if "hashpartitioning(account_id" in line and "_chunk" in line]
-    assert keyed, plan
+    whole_rows = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(account_id")]
+    assert whole_rows, plan
     assert "Window [" not in plan or "partitionBy()" not in plan.replace(" ", "")
     scan = _plan(ledger_reports.cash_flow_totals(spark, os.path.join(root, "sf0.01")))
     read_schema = [line for line in scan.splitlines() if "ReadSchema" in line]
@@ -107,12 +108,20 @@ def test_null_order_values_are_kept_when_accounts_are_chunked(spark):
     assert whole == chunked == 400
 
 
-def test_large_accounts_are_dealt_out_by_chunk_without_broadcasts(spark, root):
+def test_windows_of_large_accounts_are_keyed_by_chunk(spark, root):
     df = read_table(spark, os.path.join(root, "sf0.001"), "txn_ledger")
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = feat.rolling_stats(df)._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = feat.rolling_stats(df, chunk_rows=100)._jdf.queryExecution().executedPlan().toString()
     assert any("Exchange hashpartitioning(account_id" in line and "_chunk" in line for line in plan.splitlines())
+
+
+def test_account_with_all_rows_on_one_date_gets_even_chunks(spark):
+    rows = [("HOT", 0 if i == 0 else 20_000, i, 1.0) for i in range(3000)] + [("B", i, i, 1.0) for i in range(700)]
+    df = spark.createDataFrame(rows, "account_id string, day int, row_seq bigint, amount double").repartition(5)
+    chunked = ordered_chunks(df, "account_id", ["day", "row_seq"], 100, len(rows)).collect()
+    assert len(chunked) == len(rows)
+    sizes = {}
+    for r in chunked:
+        sizes[r["_chunk"]] = sizes.get(r["_chunk"], 0) + 1
+    assert max(sizes.values()) <= 100 and len(sizes) <= 60
+    in_order = sorted(chunked, key=lambda r: (r["account_id"], r["day"], r["row_seq"]))
+    assert [r["_chunk"] for r in in_order] == sorted(r["_chunk"] for r in chunked)
