@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (byte_bpe, exact_dedup, html_extraction, jaccard_join, lm_scoring, packing, quality_rules, repeated_passages, url_filter, warc)
+from ledgerlens.llm import (byte_bpe, exact_dedup, filter_audit, html_extraction, jaccard_join, lm_scoring, packing, quality_rules, repeated_passages,
+                            simhash, url_filter, warc)
 from ledgerlens.llm.storage import join_measured, stored
 from ledgerlens.session import run_folder
 
@@ -87,3 +88,17 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     return quality_rules.quality_verdicts(_table(spark, tables, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove from each source in every order, with the good and toxic documents among it."""
+    failures = filter_audit.document_failures(_table(spark, tables, "documents"))
+    labels = _table(spark, tables, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    labelled = join_measured(failures, stored(labels, "labels"), "doc_id", "left", 16)
+    report = filter_audit.audit_filters(labelled, "ABCDE", "source", {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+    return report.withColumnRenamed("source", "part")
+
+
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with its fingerprint and its group of near copies."""
+    return simhash.near_copies(_table(spark, tables, "documents"))
