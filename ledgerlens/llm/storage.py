@@ -13,13 +13,15 @@ from ledgerlens.session import run_folder
 
 BROADCAST_BYTES = 64_000_000
 ARROW_ROWS = 500
+ARROW_BYTES = 32_000_000
 
 
 def bound_batches(df: DataFrame) -> None:
-    """Let the session send Python tasks at most ``ARROW_ROWS`` rows at a time, as texts can be long."""
-    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(conf.get(name)) <= ARROW_ROWS:
-        conf.set(name, str(ARROW_ROWS))
+    """Let the session send Python tasks at most ``ARROW_ROWS`` rows or ``ARROW_BYTES`` bytes at a time, as texts can be long."""
+    conf = df.sparkSession.conf
+    for name, limit in (("maxRecordsPerBatch", ARROW_ROWS), ("maxBytesPerBatch", ARROW_BYTES)):
+        if not 0 < int(conf.get(f"spark.sql.execution.arrow.{name}").rstrip("b")) <= limit:
+            conf.set(f"spark.sql.execution.arrow.{name}", str(limit))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
