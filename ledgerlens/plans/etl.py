@@ -168,7 +168,12 @@ def load_extract_lines(lines: DataFrame, table: str, strict: bool = False) -> Lo
 
 def run_etl(spark: SparkSession, csv_folder: str, table: str, strict: bool = False) -> LoadResult:
     """Load a folder of CSV extract files into the table at ``table``."""
-    return load_extract_lines(extracts.read_lines(spark, csv_folder), table, strict)
+    return load_extract_lines(extracts.whole_records(extracts.read_lines(spark, csv_folder)), table, strict)
+
+
+def scan_csv_folder(spark: SparkSession, csv_folder: str, columns=REQUIRED_COLUMNS) -> DataFrame:
+    """The records of a folder of CSV extract files as text: (file_name, line_no, *columns); quoted fields may span lines."""
+    return extracts.scan_extract_lines(extracts.whole_records(extracts.read_lines(spark, csv_folder)), columns)
 
 
 def load_extract_table(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,7 +7,8 @@ line)`` rows with exact line numbers, and ``scan_extract_lines`` splits each
 line with Spark's CSV parser (``from_csv``) and binds fields to names through
 its own file's header. Every step is a row-wise expression or a join against
 the small per-file header table, so files of any size and number are parsed in
-parallel.
+parallel. A quoted field may span lines: ``whole_records`` puts such records
+together again, which needs no more than the number of quotes before each line.
 """
 
 from __future__ import annotations
@@ -21,16 +22,20 @@ from ledgerlens.functions.parsing import null_if_missing
 from ledgerlens.schema import REQUIRED_COLUMNS
 
 LINE_COLUMNS = ["file_name", "line_no", "line"]
+# Lines of one file that one task puts in order.
+CHUNK_LINES = 1_000_000
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files into (file_name, line_no, line), numbering lines from 1 per file.
 
+    A line ends at a line feed; a carriage return before it stays in the line.
+
     Spark splits large files into blocks; each block's lines are numbered in
     order within their partition, and a small table of per-block line counts
     gives every block its offset in the file.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
@@ -47,6 +52,40 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
                     "line"))
 
 
+def whole_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Join the lines of records whose quoted fields span lines: (file_name, line_no, line), numbered by their first line.
+
+    A line continues a record if an odd number of double quotes comes before it
+    in its file, because a quote inside a field is doubled. The quotes are first
+    counted per chunk of lines, so no task orders a whole large file. Line feeds
+    inside a field stay; a carriage return at a record's end goes. A quote that
+    is never closed makes the rest of its file one record.
+    """
+    quotes = F.length("line") - F.length(F.translate("line", '"', ""))
+    marked = lines.select("file_name", "line_no", "line", (quotes % 2).alias("_odd"),
+                          F.floor(F.col("line_no") / F.lit(chunk_lines)).alias("_chunk"))
+    ended = F.regexp_replace("line", "\\r$", "").alias("line")
+    if marked.where("_odd = 1").isEmpty():
+        return lines.select("file_name", "line_no", ended)
+    earlier = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    here = Window.partitionBy("file_name", "_chunk").orderBy("line_no")
+    counts = marked.groupBy("file_name", "_chunk").agg(F.sum("_odd").alias("_n"))
+    counts = counts.select("file_name", "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    placed = marked.join(counts, ["file_name", "_chunk"])
+    placed = placed.withColumn("_inside", (F.col("_before") + F.sum("_odd").over(here) - F.col("_odd")) % 2 == 1)
+    placed = placed.withColumns({
+        "_first": F.max(F.when(~F.col("_inside"), F.col("line_no"))).over(here),
+        "_whole": ~F.col("_inside") & ~F.coalesce(F.lead("_inside").over(here), F.lit(True))})
+    # A record may begin in an earlier chunk.
+    begun = placed.groupBy("file_name", "_chunk").agg(F.max("_first").alias("_last"))
+    begun = begun.select("file_name", "_chunk", F.max("_last").over(earlier).alias("_earlier"))
+    parts = placed.where(~F.col("_whole")).join(begun, ["file_name", "_chunk"])
+    joined = parts.groupBy("file_name", F.coalesce("_first", "_earlier").alias("line_no")).agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
+    joined = joined.select("file_name", "line_no", F.array_join(F.col("_parts.line"), "\n").alias("line"))
+    return placed.where("_whole").select("file_name", "line_no", "line").unionByName(joined).select("file_name", "line_no", ended)
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_name, line_no); repeated copies of a line are dropped."""
     return lines.dropDuplicates(["file_name", "line_no"])
@@ -103,7 +142,7 @@ def scan_extract_lines(lines: DataFrame, columns: Sequence[str] = REQUIRED_COLUM
     schema = ", ".join(f"`f{i}` string" for i in range(width))
     options = {"sep": ",", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE", "nullValue": "",
-               "emptyValue": ""}
+               "emptyValue": "", "multiLine": "true", "lineSep": "\n"}
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     parsed = data.select(
         "file_name", "line_no",

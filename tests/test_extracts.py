@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import io
 import os
+import random
 import tempfile
 
 import pytest
@@ -88,3 +89,22 @@ def test_csv_export_reads_back_without_loss(spark, single_file):
     expected = sorted(rows, key=lambda r: r[-1])
     assert [r["line_no"] for r in back] == [2, 3, 4, 5, 6]
     assert [tuple(r)[1:] for r in back] == [r[:-1] for r in expected]
+
+
+@pytest.mark.parametrize("chunk_lines", [1_000_000, 3])
+def test_records_that_span_lines_match_python_csv_reader(spark, chunk_lines):
+    rng = random.Random(chunk_lines)
+    folder, want = tempfile.mkdtemp(prefix="records-"), []
+    for name in ("a.csv", "b.csv", "plain.csv"):
+        text = io.StringIO(newline="")
+        writer = csv.writer(text, lineterminator="\r\n" if name == "b.csv" else "\n")
+        writer.writerow(["id", "note"])
+        for i in range(60):
+            note = "".join(rng.choices(["a", ",", " "] if name == "plain.csv" else ["a", ",", '"', "\n", "\n\n", "\r\n"], k=rng.randint(1, 9)))
+            writer.writerow([f"{name}{i}", note])
+            want.append((f"{name}{i}", note))
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write(text.getvalue())
+    records = extracts.whole_records(extracts.read_lines(spark, folder), chunk_lines)
+    got = extracts.scan_extract_lines(records, ["id", "note"]).select("id", "note").collect()
+    assert sorted(map(tuple, got)) == sorted(want)

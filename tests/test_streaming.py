@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, kpis
 from ledgerlens.sources.tables import read_table
-from ledgerlens.streaming import daily_kpis, etl
+from ledgerlens.streaming import anomaly_scores, daily_kpis, etl
 
 
 def _land(df, landing, lo, hi):
@@ -50,3 +50,18 @@ def test_streaming_etl_equals_batch_clean(spark, root, scale):
     want_df = cleaning.clean_transactions(src)
     want = sorted(tuple(r) for r in want_df.select(*etl.STREAM_TABLE_COLUMNS).collect())
     assert got == want
+
+
+def test_arriving_transactions_are_scored_once_by_the_stored_model(spark, root, tmp_path):
+    folder, model = os.path.join(root, "sf0.001"), str(tmp_path / "model")
+    anomaly_scores.learn_model(spark, folder, model)
+    src = read_table(spark, folder, "txn_raw")
+
+    def run(spark, landing, schema, table, checkpoint):
+        anomaly_scores.run_scoring_stream(spark, landing, schema, model, table, checkpoint)
+
+    got = sorted(map(tuple, anomaly_scores.read_scores(spark, _run_in_two_phases(spark, src, run)).collect()))
+    at_once = anomaly_scores.scorer(spark, model)(cleaning.clean_transactions(src))
+    assert got == sorted(map(tuple, at_once.collect()))
+    assert len({r[0] for r in got}) == len(got) > 0
+    assert len({r[8] for r in got}) == 1 and all(r[9] == (r[7] >= r[8]) for r in got)
