@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import (
@@ -28,6 +28,7 @@ from ledgerlens.functions.parsing import (
     parse_trimmed_timestamp,
     trim_space,
 )
+from ledgerlens.operators.ordering import ordered_chunks
 from ledgerlens.schema import KEY_COLUMNS, REQUIRED_COLUMNS, TRANSACTION_COLUMNS
 
 
@@ -167,6 +168,50 @@ def clean_transactions(df: DataFrame, order_by: Sequence[str] = ("row_seq",),
                             "transaction_id", order_by)
 
 
+def _numbered_runs(df: DataFrame, key: str, order_by: str, content: Sequence[str], chunk_rows: int) -> DataFrame:
+    """Add ``version``: the number of the row's run of equal ``content`` within its key, in order."""
+    rows = df.withColumn("_said", F.struct(*content))
+    large = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > chunk_rows)
+    n_large = large.agg(F.sum("_n")).first()[0] or 0
+    differs = lambda before, start: F.coalesce(F.col("_said") != before, F.lit(start)).cast("long")
+    whole = Window.partitionBy(key).orderBy(order_by)
+    small = rows.join(large.select(key), key, "left_anti") if n_large else rows
+    small = small.withColumn("_new", differs(F.lag("_said").over(whole), True)).withColumn("version", F.sum("_new").over(whole))
+    if not n_large:
+        return small.drop("_said", "_new")
+    # A key with very many rows is numbered chunk by chunk, and a small table of chunk edges links the numbers.
+    chunked = ordered_chunks(rows.join(large.select(key), key, "left_semi"), key, [order_by], chunk_rows, n_large)
+    inside, along = Window.partitionBy(key, "_chunk").orderBy(order_by), Window.partitionBy(key).orderBy("_chunk")
+    chunked = chunked.withColumn("_new", differs(F.lag("_said").over(inside), False))
+    edges = chunked.groupBy(key, "_chunk").agg(F.min_by("_said", order_by).alias("_said"), F.max_by("_said", order_by).alias("_last"),
+                                               F.sum("_new").alias("_runs"))
+    edges = edges.withColumn("_opens", differs(F.lag("_last").over(along), True))
+    shift = F.sum(F.col("_opens") + F.col("_runs")).over(along) - F.col("_runs")
+    numbered = chunked.join(edges.select(key, "_chunk", shift.alias("_shift")), [key, "_chunk"])
+    numbered = numbered.withColumn("version", F.col("_shift") + F.sum("_new").over(inside))
+    return small.unionByName(numbered.drop("_chunk", "_shift")).drop("_said", "_new")
+
+
+def transaction_versions(df: DataFrame, key: str = "transaction_id", order_by: str = "row_seq",
+                         chunk_rows: int = 200_000) -> DataFrame:
+    """Every version of every re-sent transaction, from typed, valid rows.
+
+    Rows of one id that follow each other with equal fields are copies of one
+    version; a change opens the next, even back to earlier content. Null equals null.
+    Returns the fields with ``version`` (from 1), ``first_row_seq``, ``last_row_seq``, ``n_copies`` and
+    ``is_current``, which marks the id's last version.
+    """
+    content = [c for c in TRANSACTION_COLUMNS if c != key]
+    runs = _numbered_runs(df.select(order_by, key, *content), key, order_by, content, chunk_rows)
+    versions = runs.groupBy(key, "version").agg(
+        F.min_by(F.struct(*content), order_by).alias("_said"), F.min(order_by).alias("first_row_seq"),
+        F.max(order_by).alias("last_row_seq"), F.count(F.lit(1)).alias("n_copies"))
+    last = runs.groupBy(key).agg(F.max("version").alias("_last"))
+    return versions.join(last, key).select(
+        key, F.col("version").cast("int"), *[F.col(f"_said.{c}").alias(c) for c in content],
+        "first_row_seq", "last_row_seq", "n_copies", (F.col("version") == F.col("_last")).alias("is_current"))
+
+
 def row_status(df: DataFrame, key: str = "transaction_id", order_by: Sequence[str] = ("row_seq",)) -> DataFrame:
     """Every raw row with ``reason``: a rejection rule, ``duplicate``, or null when loaded.
 

@@ -24,8 +24,9 @@ the grid is then refined around the best point.
 
 from __future__ import annotations
 
+import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,8 @@ from pyspark.sql import types as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
+
 PERIOD = 7
 MIN_TRAIN = 2 * PERIOD
 MAPE_EPS = 2.0 ** -52
@@ -284,6 +287,23 @@ def fit_holt_winters_many(series: list[np.ndarray], period: int = PERIOD) -> lis
     return results
 
 
+def fit_each(fit: Callable[[list[np.ndarray]], list], series: list[np.ndarray]) -> list:
+    """``fit`` applied to all series at once, and to each by itself where that fails; None for series that can't be fitted.
+
+    A series with a value that is not finite can't be fitted, and is never fitted together with others.
+    """
+    sound = [i for i, y in enumerate(series) if np.isfinite(y).all()]
+    found: list = [None] * len(series)
+    try:
+        models = fit([series[i] for i in sound])
+    except (ArithmeticError, ValueError, np.linalg.LinAlgError) as error:
+        log.warning("%d series could not be fitted together: %s", len(sound), error)
+        models = [fit_each(fit, [series[i]])[0] for i in sound] if len(sound) > 1 else [None] * len(sound)
+    for i, model in zip(sound, models):
+        found[i] = model
+    return found
+
+
 def smoother_schema(series: DataFrame, keys: Sequence[str]) -> T.StructType:
     fields = [series.schema[k] for k in keys]
     return T.StructType(fields + [
@@ -301,7 +321,7 @@ def holt_winters_fit(train: DataFrame, by: Sequence[str] = (), value: str = "y",
     Series are assigned to batches of about ``series_per_batch`` by a hash of
     their keys, so each Python call fits a bounded group of series (each at
     most one point per day) in one vectorised pass. Series with fewer than two
-    seasons of points are left out.
+    seasons of points are left out, and so are those that can't be fitted.
     """
     df, keys = _keys(train, by)
     schema = smoother_schema(df, keys)
@@ -314,7 +334,7 @@ def holt_winters_fit(train: DataFrame, by: Sequence[str] = (), value: str = "y",
 
     def fit_batch(pdf: pd.DataFrame) -> pd.DataFrame:
         groups = [g.sort_values("t") for _, g in pdf.groupby(names, sort=False, dropna=False)]
-        models = fit_holt_winters_many([g[value].to_numpy(dtype=np.float64) for g in groups], period)
+        models = fit_each(lambda ys: fit_holt_winters_many(ys, period), [g[value].to_numpy(dtype=np.float64) for g in groups])
         rows = []
         for g, model in zip(groups, models):
             if model is not None:

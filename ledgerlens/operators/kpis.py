@@ -231,3 +231,30 @@ def merchant_profile(df: DataFrame, merchant: str = "merchant", account: str = "
         F.col("_anom").cast("bigint").alias("anomaly_count"),
         F.try_divide(F.col("_anom").cast("double"), F.col("n_rows")).alias("anomaly_rate"),
     )
+
+
+CUBE_DIMENSIONS = ("month", "region", "category", "channel")
+
+
+def kpi_cube(df: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS, account: str = "account_id") -> DataFrame:
+    """Cash-flow KPIs and distinct accounts for every subset of ``dimensions``, subtotals included.
+
+    ``grouped_by`` names a row's dimensions, joined by commas; the others are
+    null. A null in the data is a value of its own. ``month`` is the first day of
+    the transaction's month. Rows are first added up per account and combination of
+    all dimensions, so only those sums are repeated for the subsets.
+    """
+    dims = list(dimensions)
+    dated = df.withColumn("month", F.trunc(calendar_date("transaction_date"), "month"))
+    sums = dated.groupBy(*dims, account).agg(
+        F.count(F.lit(1)).alias("n_rows"), typed_sum(CREDIT).alias("_rev"), typed_sum(DEBIT).alias("_exp"),
+        F.sum("is_anomaly").alias("_anom"))
+    cube = sums.cube(*dims).agg(
+        F.grouping_id().alias("_id"), F.sum("n_rows").alias("n_rows"), F.count_distinct(account).alias("n_accounts"),
+        F.sum("_rev").alias("_rev"), F.sum("_exp").alias("_exp"), F.sum("_anom").alias("anomaly_count"))
+    # The first dimension has the highest bit, which is set where it is left out.
+    named = [F.when(F.col("_id").bitwiseAND(1 << (len(dims) - 1 - i)) == 0, F.lit(d)) for i, d in enumerate(dims)]
+    return cube.select(
+        F.concat_ws(",", *named).alias("grouped_by"), *dims, F.col("n_rows").cast("bigint"), "n_accounts",
+        F.col("_rev").cast("double").alias("total_revenue"), F.col("_exp").cast("double").alias("total_expense"),
+        (F.col("_rev") - F.col("_exp")).cast("double").alias("net_cash_flow"), F.col("anomaly_count").cast("bigint"))

@@ -79,6 +79,12 @@ def clean_raw(spark: SparkSession, tables: str) -> DataFrame:
     return cleaned.select("row_seq", *[F.col(f.name).cast(f.dataType) for f in TRANSACTION_SCHEMA.fields])
 
 
+def transaction_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """The full history of re-sent transactions, with the corrections that the load's first-copy rule discards."""
+    typed = cleaning.coerce_transactions(raw_rows(spark, tables, ["row_seq"] + TRANSACTION_COLUMNS))
+    return cleaning.transaction_versions(cleaning.drop_invalid_rows(typed))
+
+
 def rejected_raw_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Every raw row the load does not keep, with its first rejection reason, stored as a quarantine table."""
     raw = raw_rows(spark, tables, ["row_seq", "source_file", "transaction_id", "transaction_date",
@@ -282,6 +288,23 @@ SELECT transaction_id, transaction_date, account_id, transaction_type, amount,
 FROM firsts WHERE copy_no = 1
 """
 
+TRANSACTION_VERSIONS_SQL = f"""
+WITH {_TYPED_RAW},
+said AS (
+  SELECT *, ROW(transaction_date, account_id, transaction_type, amount, merchant, category, region, channel, is_anomaly) AS said
+  FROM valid),
+marked AS (
+  SELECT *, CASE WHEN lag(row_seq) OVER w IS NOT NULL AND said IS NOT DISTINCT FROM lag(said) OVER w THEN 0 ELSE 1 END AS is_new
+  FROM said WINDOW w AS (PARTITION BY transaction_id ORDER BY row_seq)),
+runs AS (
+  SELECT *, CAST(SUM(is_new) OVER (PARTITION BY transaction_id ORDER BY row_seq) AS INTEGER) AS version FROM marked),
+last AS (SELECT transaction_id, MAX(version) AS last_version FROM runs GROUP BY transaction_id)
+SELECT transaction_id, version, transaction_date, account_id, transaction_type, amount, merchant, category, region, channel,
+       is_anomaly, MIN(row_seq) AS first_row_seq, MAX(row_seq) AS last_row_seq, COUNT(*) AS n_copies,
+       version = last_version AS is_current
+FROM runs JOIN last USING (transaction_id) GROUP BY ALL
+"""
+
 ETL_REJECTED_ROWS_SQL = f"""
 WITH {_TYPED_RAW}
 SELECT row_seq, source_file, transaction_id, reason FROM (

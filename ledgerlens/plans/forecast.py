@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import forecasting as fc
 from ledgerlens.operators.kpis import daily_net_cash_flow
+from ledgerlens.operators.outlook import outlook
 from ledgerlens.plans.ledger_reports import ledger
 from ledgerlens.session import run_folder
 
@@ -59,6 +60,14 @@ def holt_winters_fit_by_account(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def cash_flow_outlook(spark: SparkSession, tables: str) -> DataFrame:
+    """Each region's net cash flow for the next seven days, by the model that did best in its backtest."""
+    path = f"{run_folder(spark, 'outlook')}/series"
+    net_cash_flow_series(spark, tables, ["region"]).write.parquet(path)
+    return outlook(spark.read.parquet(path), "region").select(
+        "region", "step", "date", "model", "forecast", "baseline_mape", "ets_mape", "arima_mape")
+
+
 def time_split(spark: SparkSession, tables: str) -> DataFrame:
     split = fc.time_split(net_cash_flow_series(spark, tables))
     return split.select("date", F.col("y").alias("net_cash_flow"), "t", "is_train")

@@ -45,6 +45,12 @@ def account_daily_kpis(spark: SparkSession, tables: str) -> DataFrame:
     return kpis.daily_kpis(ledger(spark, tables, ["account_id"] + KPI_COLUMNS), by=["account_id"])
 
 
+def kpi_cube(spark: SparkSession, tables: str) -> DataFrame:
+    """KPIs for every mix of month, region, category and channel, to feed dashboards."""
+    columns = [*KPI_COLUMNS, "region", "category", "channel", "account_id"]
+    return kpis.kpi_cube(ledger(spark, tables, columns))
+
+
 def daily_type_pivot(spark: SparkSession, tables: str) -> DataFrame:
     return kpis.daily_type_pivot(ledger(spark, tables, ["transaction_date", "transaction_type", "amount"]))
 
@@ -372,3 +378,16 @@ SELECT merchant, COUNT(*) AS n_rows, COUNT(DISTINCT account_id) AS n_accounts,
        CAST(SUM(is_anomaly) AS DOUBLE) / COUNT(*) AS anomaly_rate
 FROM txn_ledger WHERE merchant IS NOT NULL GROUP BY merchant
 """
+
+KPI_CUBE_SQL = """
+WITH t AS (SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, * FROM txn_ledger)
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(region) = 0 THEN 'region' END,
+                 CASE WHEN grouping(category) = 0 THEN 'category' END, CASE WHEN grouping(channel) = 0 THEN 'channel' END) AS grouped_by,
+       month, region, category, channel, COUNT(*) AS n_rows, COUNT(DISTINCT account_id) AS n_accounts,
+       CAST(COALESCE(SUM(CAST(amount AS DECIMAL(18,2))) FILTER (WHERE transaction_type = 'credit'), 0) AS DOUBLE) AS total_revenue,
+       CAST(COALESCE(SUM(CAST(amount AS DECIMAL(18,2))) FILTER (WHERE transaction_type = 'debit'), 0) AS DOUBLE) AS total_expense,
+       CAST(COALESCE(SUM(CAST(amount AS DECIMAL(18,2))) FILTER (WHERE transaction_type = 'credit'), 0)
+          - COALESCE(SUM(CAST(amount AS DECIMAL(18,2))) FILTER (WHERE transaction_type = 'debit'), 0) AS DOUBLE) AS net_cash_flow,
+       CAST(SUM(is_anomaly) AS BIGINT) AS anomaly_count
+FROM t GROUP BY CUBE (month, region, category, channel)
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators.injection import inject_anomalies
 from ledgerlens.schema import TRANSACTION_COLUMNS
 from ledgerlens.session import run_folder
-from ledgerlens.sources.tables import csv_sink, profile_tables, read_csv_export, read_table
+from ledgerlens.sources.tables import csv_sink, find_tables, profile_columns, profile_tables, read_csv_export, read_table
 
 PROFILED = ["txn_ledger", "txn_raw", "extract_lines"]
 
@@ -16,6 +16,11 @@ def profile(spark: SparkSession, tables: str) -> DataFrame:
     return profile_tables({name: read_table(spark, tables, name) for name in PROFILED})
 
 
+def profile_catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """Type, missing values and distinct values of every column of every table in the folder."""
+    return profile_columns({name: read_table(spark, tables, name) for name in find_tables(spark, tables)})
+
+
 def export_ledger_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Write the ledger as one headered CSV file in row_seq order and return it read back."""
     path = f"{run_folder(spark, 'csv_export')}/transactions_csv"

@@ -45,5 +45,5 @@ STORED_COLUMNS = [f.name for f in STORED_SCHEMA.fields]
 CREDIT = "credit"
 DEBIT = "debit"
 
-# Amounts are summed exactly: up to 22 digits before the point and 6 after it.
-MONEY = "decimal(28,6)"
+# Amounts are summed exactly: up to 32 digits before the point and 6 after it.
+MONEY = "decimal(38,6)"

@@ -1,7 +1,8 @@
-"""The stored transactions table: scan, create, validated overwrite, profile, CSV export."""
+"""The stored transactions table (scan, create, validated replacement), profiles of tables, CSV export."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,8 +11,9 @@ from pyspark.sql import types as T
 
 from ledgerlens.operators.cleaning import MissingColumnsError, check_primary_key
 from ledgerlens.schema import STORED_SCHEMA, TRANSACTION_COLUMNS
-from ledgerlens.session import run_folder
 
+# Which version of a replaceable table is the current one: that of the largest number.
+SWITCH_SCHEMA = T.StructType([T.StructField("number", T.LongType()), T.StructField("version", T.StringType())])
 
 CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
               "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -32,9 +34,21 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[st
     return df.select(*columns) if columns else df
 
 
-def table_scan(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read the stored transactions table at ``path`` with its fixed schema."""
-    df = spark.read.schema(STORED_SCHEMA).parquet(path)
+def current_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """The number and folder of the version that the table at ``path`` now shows; (0, None) before the first."""
+    switches = create_table(spark, f"{path}/switches", SWITCH_SCHEMA)
+    row = switches.agg(F.max(F.struct("number", "version")).alias("last")).first()["last"]
+    return (row["number"], f"{path}/versions/{row['version']}") if row else (0, None)
+
+
+def table_scan(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
+               schema: T.StructType = STORED_SCHEMA) -> DataFrame:
+    """Read the stored table at ``path``, whole or only the named columns; empty if nothing was ever stored.
+
+    The version is chosen now: a later replacement doesn't change what the result reads.
+    """
+    version = current_version(spark, path)[1]
+    df = spark.read.schema(schema).parquet(version) if version else spark.createDataFrame([], schema)
     return df.select(*columns) if columns else df
 
 
@@ -83,8 +97,7 @@ def overwrite_table(df: DataFrame, path: str, schema: T.StructType = STORED_SCHE
                     key: str = "transaction_id") -> DataFrame:
     """Replace every row of the table at ``path`` with ``df``; return the table read back.
 
-    The rows are first computed into a folder of their own and checked there,
-    so a load that fails or is rejected leaves the old table untouched, and
+    A load that fails or is rejected leaves the old table untouched, and
     ``df`` may read the table that it replaces. Writing the same rows twice
     gives the same table.
     """
@@ -92,19 +105,21 @@ def overwrite_table(df: DataFrame, path: str, schema: T.StructType = STORED_SCHE
 
 
 def replace_table(ordered: DataFrame, path: str, key: str | None = None) -> DataFrame:
-    """Compute all rows into a new shared folder, check that ``key`` is unique, then copy them over the table.
+    """Write all rows once, as a new version, check that ``key`` is unique, then switch the table to it.
 
-    Should the copy itself be cut off, the complete rows still lie in the new
-    folder, under ``replacement-*``.
+    The switch is one row in one small file, which appears whole or not at all, so
+    ``table_scan`` finds either the old rows or the new ones whenever the job is cut off.
+    Earlier versions stay under ``versions`` for readers that still use them.
     """
-    spark = ordered.sparkSession
-    complete = run_folder(spark, "replacement")
-    ordered.write.parquet(complete)
-    rows = spark.read.schema(ordered.schema).parquet(complete)
+    spark, name = ordered.sparkSession, uuid.uuid4().hex
+    version = f"{path}/versions/{name}"
+    ordered.write.parquet(version)
+    rows = spark.read.schema(ordered.schema).parquet(version)
     if key:
         refuse_repeated_keys(rows, key)
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(ordered.schema).parquet(path)
+    number = current_version(spark, path)[0] + 1
+    spark.createDataFrame([(number, name)], SWITCH_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/switches")
+    return rows
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -129,6 +144,35 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         "table_name", "position", "column_name", "data_type", "n_columns", F.col("n_rows").cast("bigint"))
 
 
+def find_tables(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all Parquet tables in ``folder``, be they files or folders, in order."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(folder, "*")).select("path")
+    # A table's files are <name>.parquet or lie below a folder of that name.
+    table = F.regexp_extract(F.regexp_replace("path", r"(\.parquet)/.*$", "$1"), r"([^/]+)\.parquet$", 1)
+    return sorted(r[0] for r in files.select(table).distinct().collect())
+
+
+def profile_columns(tables: Mapping[str, DataFrame], error: float = 0.02) -> DataFrame:
+    """One row per table and column: type, rows, nulls and about how many distinct values.
+
+    Distinct values are counted by a HyperLogLog++ sketch over every row, whose
+    relative standard error is ``error``; the rest is exact. Each table is one
+    aggregate, so it is read once and sends a few kilobytes per task.
+    """
+    found = None
+    for name, df in tables.items():
+        columns = [F.col("`" + c.replace("`", "``") + "`") for c in df.columns]
+        wide = df.agg(F.count(F.lit(1)).alias("n_rows"), *[F.count(c).alias(f"present{i}") for i, c in enumerate(columns)],
+                      *[F.approx_count_distinct(c, error).alias(f"distinct{i}") for i, c in enumerate(columns)])
+        entries = [F.struct(F.lit(name).alias("table_name"), F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
+                            F.lit(f.dataType.simpleString()).alias("data_type"), F.col("n_rows"),
+                            (F.col("n_rows") - F.col(f"present{i}")).alias("n_null"), F.col(f"distinct{i}").alias("n_distinct"))
+                   for i, f in enumerate(df.schema.fields)]
+        part = wide.select(F.inline(F.array(*entries)))
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
 def csv_sink(df: DataFrame, path: str, order_by: str = "row_seq", single_file: bool = True,
              columns: Sequence[str] = TRANSACTION_COLUMNS) -> None:
     """Export as headered CSV in ``order_by`` order, without the order column or an index.

@@ -1,6 +1,7 @@
 """Cleaning and loading rules on small hand-made extracts."""
 
 import datetime as dt
+import itertools
 import os
 import tempfile
 
@@ -11,7 +12,8 @@ from ledgerlens.functions.parsing import coerce_amount, coerce_label, coerce_tim
 from ledgerlens.operators import cleaning, kpis
 from ledgerlens.plans import etl
 from ledgerlens.schema import STORED_SCHEMA
-from ledgerlens.sources.tables import LoadRejected, overwrite_table
+from ledgerlens.sources import tables
+from ledgerlens.sources.tables import LoadRejected, overwrite_table, table_scan
 
 # A made-up dirty extract: repeated ids, junk values, missing keys and odd headers.
 DIRTY_CSV = """ Transaction_ID ,TRANSACTION_DATE,account_id,transaction_type, Amount,merchant,category,region,channel,is_anomaly
@@ -155,7 +157,7 @@ def test_overwrite_refuses_bad_input_and_keeps_old_rows(spark):
         overwrite_table(good.withColumn("extra", F.lit(1)), path)
     with pytest.raises(cleaning.MissingColumnsError):
         overwrite_table(good.drop("channel"), path)
-    assert [r["transaction_id"] for r in spark.read.parquet(path).collect()] == ["T1"]
+    assert [r["transaction_id"] for r in table_scan(spark, path).collect()] == ["T1"]
     again = overwrite_table(good, path)
     assert again.count() == 1
 
@@ -183,8 +185,8 @@ def test_load_that_fails_midway_keeps_old_rows(spark):
     failing = old.withColumn("merchant", F.when(F.col("row_seq") == 1, F.raise_error(F.lit("unreadable input"))).cast("string"))
     with pytest.raises(Exception, match="unreadable input"):
         overwrite_table(failing, path)
-    assert spark.read.parquet(path).count() == 1
-    grown = overwrite_table(spark.read.parquet(path).unionByName(old.withColumn("transaction_id", F.lit("T2"))), path)
+    assert table_scan(spark, path).count() == 1
+    grown = overwrite_table(table_scan(spark, path).unionByName(old.withColumn("transaction_id", F.lit("T2"))), path)
     assert grown.count() == 2
 
 
@@ -196,3 +198,37 @@ def test_totals_of_huge_amounts_and_fractions_of_a_cent(spark):
     assert (small["total_revenue"], small["total_expense"], small["net_cash_flow"]) == (0.001, 0.004, -0.003)
     assert kpis.cash_flow_totals(df).first()["total_revenue"] == 1e16
     assert kpis.kpi_report(df).first()["total_revenue"] == 1e16
+
+
+def test_one_enormous_amount_does_not_fail_the_totals(spark):
+    rows = [(dt.datetime(2022, 1, 1), "credit", 1e22, 0), (dt.datetime(2022, 1, 1), "credit", 1e25, 0)]
+    df = spark.createDataFrame(rows, "transaction_date timestamp_ntz, transaction_type string, amount double, is_anomaly int")
+    assert kpis.cash_flow_totals(df).first()["total_revenue"] == 1.001e25
+    assert kpis.daily_kpis(df).first()["avg_transaction_value"] == 5.005e24
+
+
+def test_replacement_cut_off_before_the_switch_keeps_old_rows(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="table-"), "transactions")
+    assert table_scan(spark, path).count() == 0
+    old = spark.createDataFrame([("T1", None, "A", "credit", 1.0, None, None, None, None, 0, 1)], STORED_SCHEMA)
+    overwrite_table(old, path)
+    monkeypatch.setattr(tables, "refuse_repeated_keys", lambda *_: (_ for _ in ()).throw(RuntimeError("cut off")))
+    with pytest.raises(RuntimeError):
+        overwrite_table(old.withColumn("transaction_id", F.lit("T2")), path)
+    assert [r["transaction_id"] for r in table_scan(spark, path).collect()] == ["T1"]
+
+
+@pytest.mark.parametrize("chunk_rows", [200_000, 4])
+def test_versions_are_runs_of_equal_rows(spark, chunk_rows):
+    said = {"HOT": "aabbbaacccccccccabbbbbbb", "T2": "a", "T3": "ab", "T4": "aaa"}
+    rows = [(i * 10 + n, key, dt.datetime(2022, 1, 1), "A", None, 1.0, letter, None, None, None, 0)
+            for n, (key, letters) in enumerate(said.items()) for i, letter in enumerate(letters)]
+    df = spark.createDataFrame(rows, "row_seq bigint, transaction_id string, transaction_date timestamp_ntz, account_id string, "
+                                     "transaction_type string, amount double, merchant string, category string, region string, channel string, is_anomaly int")
+    got = {(r["transaction_id"], r["version"]): (r["merchant"], r["n_copies"], r["is_current"])
+           for r in cleaning.transaction_versions(df.repartition(3), chunk_rows=chunk_rows).collect()}
+    want = {}
+    for key, letters in said.items():
+        runs = [(letter, len(list(run))) for letter, run in itertools.groupby(letters)]
+        want |= {(key, i): (letter, n, i == len(runs)) for i, (letter, n) in enumerate(runs, 1)}
+    assert got == want

@@ -61,6 +61,8 @@ CASES = [
     (etl.scan_extracts, etl.CSV_SCAN_SQL, ["file_name", "line_no"]),
     (etl.load_extract_table, etl.RUN_ETL_SQL, ["transaction_id"]),
     (etl.required_columns_report, etl.REQUIRE_COLUMNS_SQL, ["file_name"]),
+    (etl.transaction_versions, etl.TRANSACTION_VERSIONS_SQL, ["transaction_id", "version"]),
+    (lr.kpi_cube, lr.KPI_CUBE_SQL, ["grouped_by", "month", "region", "category", "channel"]),
     (tables.profile, tables.PROFILE_TABLES_SQL, ["table_name", "position"]),
 ]
 
