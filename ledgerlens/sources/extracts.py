@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import null_if_missing
 from ledgerlens.schema import REQUIRED_COLUMNS
+from ledgerlens.session import run_folder
 
 LINE_COLUMNS = ["file_name", "line_no", "line"]
 # Lines of one file that one task puts in order.
@@ -76,6 +77,10 @@ def whole_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame
     placed = placed.withColumns({
         "_first": F.max(F.when(~F.col("_inside"), F.col("line_no"))).over(here),
         "_whole": ~F.col("_inside") & ~F.coalesce(F.lead("_inside").over(here), F.lit(True))})
+    # Written once, as lines that begin a record and those that continue one go different ways.
+    path = run_folder(lines.sparkSession, "placed-lines")
+    placed.drop("_odd", "_before", "_inside").write.parquet(path)
+    placed = lines.sparkSession.read.parquet(path)
     # A record may begin in an earlier chunk.
     begun = placed.groupBy("file_name", "_chunk").agg(F.max("_first").alias("_last"))
     begun = begun.select("file_name", "_chunk", F.max("_last").over(earlier).alias("_earlier"))

@@ -152,18 +152,19 @@ def find_tables(spark: SparkSession, folder: str) -> list[str]:
     return sorted(r[0] for r in files.select(table).distinct().collect())
 
 
-def profile_columns(tables: Mapping[str, DataFrame], error: float = 0.02) -> DataFrame:
+def profile_columns(tables: Mapping[str, DataFrame], sketch_bits: int = 13) -> DataFrame:
     """One row per table and column: type, rows, nulls and about how many distinct values.
 
-    Distinct values are counted by a HyperLogLog++ sketch over every row, whose
-    relative standard error is ``error``; the rest is exact. Each table is one
-    aggregate, so it is read once and sends a few kilobytes per task.
+    Distinct values are counted by a HyperLogLog sketch over every row, with
+    2^``sketch_bits`` registers: its standard error is about 1 %. The rest is exact. Each table is one
+    aggregate, so it is read once and sends a few kilobytes per column and task.
     """
     found = None
     for name, df in tables.items():
         columns = [F.col("`" + c.replace("`", "``") + "`") for c in df.columns]
         wide = df.agg(F.count(F.lit(1)).alias("n_rows"), *[F.count(c).alias(f"present{i}") for i, c in enumerate(columns)],
-                      *[F.approx_count_distinct(c, error).alias(f"distinct{i}") for i, c in enumerate(columns)])
+                      *[F.hll_sketch_estimate(F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), sketch_bits)).alias(f"distinct{i}")
+                        for i, c in enumerate(columns)])
         entries = [F.struct(F.lit(name).alias("table_name"), F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
                             F.lit(f.dataType.simpleString()).alias("data_type"), F.col("n_rows"),
                             (F.col("n_rows") - F.col(f"present{i}")).alias("n_null"), F.col(f"distinct{i}").alias("n_distinct"))
