@@ -295,13 +295,14 @@ def removal_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return found.withColumnRenamed("id", id_col)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All rows and columns, with the repeated passages taken out of the texts.
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passage: int = PASSAGE_BYTES,
+                   anchor: int = ANCHOR_BYTES) -> DataFrame:
+    """All rows and columns, with every string of ``passage`` bytes that stands in more than one place taken out of the texts.
 
     Where a removed span cuts a character of several bytes, the rest of that
     character goes too.
     """
-    spans = repeated_spans(docs, id_col, text_col).withColumnsRenamed({"text_key": "_text_key", "spans": "_spans"})
+    spans = repeated_spans(docs, id_col, text_col, passage, anchor).withColumnsRenamed({"text_key": "_text_key", "spans": "_spans"})
     same = F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))) == F.col("_text_key")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
