@@ -13,6 +13,8 @@ from ledgerlens.llm.jobs import tokenizer_file
 from ledgerlens.llm.storage import stored
 from ledgerlens.session import run_folder
 
+PASSAGE_BYTES = 200
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take frequent lines out of the documents and drop those that the rules reject."""
@@ -30,8 +32,8 @@ def drop_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take passages out that stand in more than one place."""
-    return repeated_passages.remove_repeats(docs)
+    """Take passages of about 40 words or more out that stand in more than one place."""
+    return repeated_passages.remove_repeats(docs, passage=PASSAGE_BYTES, anchor=PASSAGE_BYTES // 4)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
