@@ -7,6 +7,9 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,6 +71,27 @@ def coerce_timestamp(c: Column | str) -> Column:
     return F.when(t.rlike(ISO_TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 
+def coerce_timestamp_layouts(c: Column | str, layouts: Sequence[str]) -> tuple[Column, Column]:
+    """The layout of date text and its TIMESTAMP_NTZ; both null on text that no layout can read.
+
+    A layout spells a date with YYYY, MM and DD, such as ``DD.MM.YYYY``; a time may
+    follow as in ISO dates. The first layout whose form the text has decides, so
+    day and month are never swapped to make a date fit.
+    """
+    t = trim_space(null_if_missing(c))
+    layout = parsed = F.lit(None)
+    for name in reversed(layouts):
+        parts = re.findall("YYYY|MM|DD", name)
+        form = re.sub("YYYY|MM|DD", lambda part: f"([0-9]{{{len(part[0])}}})", re.escape(name))
+        year, month, day = (f"${parts.index(part) + 1}" for part in ("YYYY", "MM", "DD"))
+        form = f"^{form}([T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?)?$"
+        value = F.regexp_replace(t, form, f"{year}-{month}-{day}$4").try_cast("timestamp_ntz")
+        fits = t.rlike(form)
+        layout = F.when(fits, F.when(value.isNotNull(), F.lit(name))).otherwise(layout)
+        parsed = F.when(fits, value).otherwise(parsed)
+    return layout, parsed
+
+
 def coerce_amount(c: Column | str) -> Column:
     """Parse plain decimal text to DOUBLE; everything else, and overflow to infinity, gives null."""
     t = trim_space(null_if_missing(c))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.parsing import coerce_amount, coerce_label, coerce_timestamp
+from ledgerlens.functions.parsing import coerce_amount, coerce_label, coerce_timestamp, coerce_timestamp_layouts
 from ledgerlens.operators import cleaning
 from ledgerlens.schema import REQUIRED_COLUMNS, STORED_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from ledgerlens.sources import extracts
@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 RAW = "txn_raw"
 LINES = "extract_lines"
 
+# Date styles seen in extracts besides the ISO dates that the load itself accepts.
+DATE_LAYOUTS = ("YYYY-MM-DD", "MM/DD/YYYY", "DD.MM.YYYY")
+
 # The table loaded from CSV files keeps each row's file and line as its load order.
 FILE_LOAD_SCHEMA = T.StructType(TRANSACTION_SCHEMA.fields + [
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())])
@@ -44,6 +47,13 @@ def coerce_timestamp_report(spark: SparkSession, tables: str) -> DataFrame:
     return df.select("row_seq", "transaction_date", coerce_timestamp("transaction_date").alias("parsed"))
 
 
+def timestamp_layouts_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Every raw date with the layout it is written in, to see what the load would gain by accepting more of them."""
+    df = raw_rows(spark, tables, ["row_seq", "transaction_date"])
+    layout, parsed = coerce_timestamp_layouts("transaction_date", DATE_LAYOUTS)
+    return df.select("row_seq", "transaction_date", layout.alias("layout"), parsed.alias("parsed"))
+
+
 def coerce_amount_report(spark: SparkSession, tables: str) -> DataFrame:
     df = raw_rows(spark, tables, ["row_seq", "amount"])
     return df.select("row_seq", "amount", coerce_amount("amount").alias("parsed"))
@@ -255,6 +265,20 @@ firsts AS (
 """
 
 COERCE_TIMESTAMP_SQL = f"SELECT row_seq, transaction_date, {_ts('transaction_date')} AS parsed FROM txn_raw"
+TIMESTAMP_LAYOUTS_SQL = f"""
+WITH t AS (
+  SELECT row_seq, transaction_date, {_trimmed('transaction_date')} AS trimmed,
+         CASE WHEN regexp_matches(trimmed, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN 'YYYY-MM-DD'
+              WHEN regexp_matches(trimmed, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN 'MM/DD/YYYY'
+              WHEN regexp_matches(trimmed, '^[0-9]{{2}}[.][0-9]{{2}}[.][0-9]{{4}}') THEN 'DD.MM.YYYY' END AS form
+  FROM txn_raw),
+iso AS (
+  SELECT *, CASE form WHEN 'YYYY-MM-DD' THEN trimmed
+                      WHEN 'MM/DD/YYYY' THEN concat(trimmed[7:10], '-', trimmed[1:2], '-', trimmed[4:5], trimmed[11:])
+                      WHEN 'DD.MM.YYYY' THEN concat(trimmed[7:10], '-', trimmed[4:5], '-', trimmed[1:2], trimmed[11:]) END AS iso_text
+  FROM t)
+SELECT row_seq, transaction_date, CASE WHEN {_ts('iso_text')} IS NOT NULL THEN form END AS layout, {_ts('iso_text')} AS parsed FROM iso
+"""
 COERCE_AMOUNT_SQL = f"SELECT row_seq, amount, {_num('amount')} AS parsed FROM txn_raw"
 COERCE_LABEL_SQL = f"SELECT row_seq, is_anomaly, {_label('is_anomaly')} AS parsed FROM txn_raw"
 

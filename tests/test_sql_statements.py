@@ -5,7 +5,7 @@ import os
 import pytest
 
 from table_frames import assert_frames_match, duck
-from ledgerlens.plans import etl, forecast, ledger_reports as lr, scoring_reports as sr, tables
+from ledgerlens.plans import etl, forecast, ledger_reports as lr, monitoring, scoring_reports as sr, tables
 
 CASES = [
     (lr.cash_flow_totals, lr.CASH_FLOW_TOTALS_SQL, None),
@@ -63,6 +63,12 @@ CASES = [
     (etl.required_columns_report, etl.REQUIRE_COLUMNS_SQL, ["file_name"]),
     (etl.transaction_versions, etl.TRANSACTION_VERSIONS_SQL, ["transaction_id", "version"]),
     (lr.kpi_cube, lr.KPI_CUBE_SQL, ["grouped_by", "month", "region", "category", "channel"]),
+    (etl.timestamp_layouts_report, etl.TIMESTAMP_LAYOUTS_SQL, ["row_seq"]),
+    (monitoring.kpi_anomalies, monitoring.KPI_ANOMALIES_SQL, ["region", "date", "kpi"]),
+    (monitoring.kpi_anomaly_drivers, monitoring.KPI_ANOMALY_DRIVERS_SQL, ["region", "date", "kpi", "dimension", "member"]),
+    (monitoring.kpi_restatements, monitoring.KPI_RESTATEMENTS_SQL, ["date", "extract_date"]),
+    (monitoring.merchants_before_fraud, monitoring.MERCHANTS_BEFORE_FRAUD_SQL, ["merchant"]),
+    (monitoring.input_drift, monitoring.INPUT_DRIFT_SQL, ["month", "field"]),
     (tables.profile, tables.PROFILE_TABLES_SQL, ["table_name", "position"]),
 ]
 
