@@ -38,11 +38,21 @@ _SCOPES = frozenset("div article section main body ul ol dl table tbody thead tf
 _MAIN = frozenset(("article", "main"))
 _TEXT = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption".split())
 _NOISE_TAGS = frozenset("head nav footer aside form button select svg dialog menu object canvas audio video".split()) | _RAW
-# Words in a class, id or role that mark what surrounds an article.
+# Words that mark what surrounds an article, where a class, id or role consists of them.
 _NOISE_NAMES = frozenset("""ad ads advert adverts advertisement advertising adsense sponsor sponsored promo banner
     nav navbar navigation menu breadcrumb breadcrumbs sidebar complementary footer contentinfo header masthead
     cookie cookies consent gdpr notice notices notification alert popup modal overlay dialog newsletter subscribe
     comment comments disqus respond replies share sharing social related recommended widget search login signup""".split())
+# Words that may stand beside them without a meaning of their own, as in "site-footer" or "ad-slot".
+_PLAIN_NAMES = frozenset("site page top bottom bar box block wrap wrapper container area inner slot unit list links buttons message".split())
+
+
+def _names_noise(names: list[str]) -> bool:
+    """Whether one of the names says that an element holds no article text, as "cookie-notice" does and "has-sidebar" doesn't."""
+    for words in map(set, map(_WORD.findall, names)):
+        if words & _NOISE_NAMES and words <= _NOISE_NAMES | _PLAIN_NAMES:
+            return True
+    return False
 
 
 def read_blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
@@ -50,6 +60,7 @@ def read_blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
 
     A node is the path of tags and first classes above the text. Comments,
     scripts and styles give no block. Unclosed elements end where HTML lets them end.
+    The main element is never noise, whatever is around it.
     """
     stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
     words: list[str] = []
@@ -90,7 +101,7 @@ def read_blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
             end = re.compile(f"</{name}[^>]*>", re.I).search(page, place)
             place = end.end() if end else len(page)
             continue
-        names = {a.lower(): _WORD.findall((v or "").lower()) for a, v in _ATTRIBUTE.findall(tag[3])} if tag[3].strip() else {}
+        names = {a.lower(): v.strip("\"'").lower().split() for a, v in _ATTRIBUTE.findall(tag[3])} if tag[3].strip() else {}
         if name not in _INLINE:
             for open_name, *_ in reversed(stack):
                 if open_name in _CLOSES_ITSELF and (open_name == name or open_name == "p"):
@@ -99,9 +110,11 @@ def read_blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
                 if open_name in _SCOPES:
                     break
         above = stack[-1]
-        within = above[3] or name in _MAIN or names.get("role") == ["main"]
-        noise = (above[2] or name in _NOISE_TAGS or name == "header" and not above[3] or "hidden" in names
-                 or any(not _NOISE_NAMES.isdisjoint(names.get(a, ())) for a in ("class", "id", "role")) and name != "body")
+        main = name == "main" or names.get("role") == ["main"]
+        within = above[3] or main or name in _MAIN
+        noise = "hidden" in names or not main and (
+            above[2] or name in _NOISE_TAGS or name == "header" and not above[3]
+            or name != "body" and any(_names_noise(names.get(a, [])) for a in ("class", "id", "role")))
         if (name not in _INLINE or noise != above[2]) and (block := flush()):
             yield block
         stack.append((name, f"{above[1]}/{name}" + (f".{names['class'][0]}" if names.get("class") else ""), noise, within))
