@@ -1,11 +1,11 @@
 """Per-transaction behaviour features: account counts and means, rolling z-scores, velocity.
 
 Whole-history features (an account's row count and mean amount, how often it
-used a merchant or a category, how many rows it has on a day) are aggregates
-joined back to the rows. Aggregates are computed partially on every partition,
-so an account holding a third of all rows costs no more than any other; the
-join sides have one row per key and are broadcast by adaptive execution when
-they are small, while skewed join partitions are split when they are not.
+used a merchant or a category, how many rows it has on a day) are counted where
+the account's rows lie. For accounts too large for one task they are partial
+aggregates joined back to the rows; the join sides have one row per key and are
+broadcast by adaptive execution when they are small, while skewed join
+partitions are split when they are not.
 
 The rolling statistics need the rows of an account in order. A window over
 the whole account would put a hot account in one task, so the rows of large
@@ -119,6 +119,24 @@ def _rolled_in_chunks(chunked: DataFrame, value: str, key: str, order_by: Sequen
         "_chunk", "_place", "_size")
 
 
+def _zscore(value: str) -> Column:
+    return F.when(F.col("rolling_std") > 0,
+                  (F.col(value) - F.col("rolling_mean")) / F.col("rolling_std")).otherwise(F.lit(0.0))
+
+
+def split_large_accounts(df: DataFrame, key: str, chunk_rows: int) -> tuple[DataFrame, DataFrame | None, int]:
+    """The rows of all other keys, those of keys with more than ``chunk_rows`` rows (None if there are none), and their number.
+
+    At most one key in ``chunk_rows`` rows is large, so their list is short.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    large = counts.where(F.col("_n") > chunk_rows).collect()
+    if not large:
+        return df, None, 0
+    keys = F.broadcast(df.sparkSession.createDataFrame([(r[0],) for r in large], df.select(key).schema))
+    return df.join(keys, key, "left_anti"), df.join(keys, key, "left_semi"), sum(r[1] for r in large)
+
+
 def rolling_stats(df: DataFrame, n: int = 10, order_by: Sequence[str] = ("row_seq",), key: str = "account_id",
                   value: str = "amount", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Add rolling_mean, rolling_std and rolling_zscore over each row and up to n-1 rows before it.
@@ -130,18 +148,38 @@ def rolling_stats(df: DataFrame, n: int = 10, order_by: Sequence[str] = ("row_se
     ``chunk_rows`` rows are cut into chunks first, which are written once.
     """
     order_by = list(order_by)
-    large = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > chunk_rows)
-    n_large = large.agg(F.sum("_n")).first()[0] or 0
-    if n_large:
-        keys = large.select(key)
-        chunked = ordered_chunks(df.join(keys, key, "left_semi"), key, order_by, chunk_rows, n_large)
-        rolled = _rolled(df.join(keys, key, "left_anti"), value, [key], order_by, n).unionByName(
-            _rolled_in_chunks(chunked, value, key, order_by, n))
-    else:
-        rolled = _rolled(df, value, [key], order_by, n)
-    zscore = F.when(F.col("rolling_std") > 0,
-                    (F.col(value) - F.col("rolling_mean")) / F.col("rolling_std")).otherwise(F.lit(0.0))
-    return rolled.withColumn("rolling_zscore", zscore)
+    few, many, n_many = split_large_accounts(df, key, chunk_rows)
+    rolled = _rolled(few, value, [key], order_by, n)
+    if many is not None:
+        chunked = ordered_chunks(many, key, order_by, chunk_rows, n_many)
+        rolled = rolled.unionByName(_rolled_in_chunks(chunked, value, key, order_by, n))
+    return rolled.withColumn("rolling_zscore", _zscore(value))
+
+
+def _measured_in_place(df: DataFrame, order_by: Sequence[str], key: str) -> DataFrame:
+    """Add the rolling statistics and whole-history counts of accounts that fit in a task, by windows within each."""
+    whole = (Window.partitionBy(key).orderBy(*order_by)
+             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    known = F.col(key).isNotNull()
+    out = _rolled(df, "amount", [key], order_by, 10).withColumns({
+        "txn_count": F.when(known, F.count("amount").over(whole)),
+        "mean_account_amount": F.when(known, F.try_divide(
+            F.sum(F.col("amount").cast(MONEY)).over(whole).cast("double"), F.count("amount").over(whole))),
+        "txn_date": calendar_date("transaction_date")})
+    for field, name in (("merchant", "merchant_freq"), ("category", "category_freq"), ("txn_date", "txn_per_day")):
+        same = F.count(F.lit(1)).over(Window.partitionBy(key, field))
+        out = out.withColumn(name, F.when(known & F.col(field).isNotNull(), same))
+    return out
+
+
+def _measured_in_chunks(df: DataFrame, order_by: Sequence[str], key: str, chunk_rows: int, n_rows: int) -> DataFrame:
+    """``_measured_in_place`` for large accounts, whose counts are partial aggregates joined back."""
+    df = df.withColumn("txn_date", calendar_date("transaction_date"))
+    rolled = _rolled_in_chunks(ordered_chunks(df, key, order_by, chunk_rows, n_rows), "amount", key, order_by, 10)
+    return (rolled.join(account_stats(df, key), key, "left")
+            .join(pair_counts(df, "merchant", "merchant_freq", key), [key, "merchant"], "left")
+            .join(pair_counts(df, "category", "category_freq", key), [key, "category"], "left")
+            .join(pair_counts(df, "txn_date", "txn_per_day", key), [key, "txn_date"], "left"))
 
 
 def anomaly_features(df: DataFrame, order_by: Sequence[str] = ("row_seq",), key: str = "account_id",
@@ -149,36 +187,27 @@ def anomaly_features(df: DataFrame, order_by: Sequence[str] = ("row_seq",), key:
                      carry: Sequence[str] = ()) -> DataFrame:
     """The eleven model features, with transaction_id and is_anomaly, one row per input row.
 
-    The rolling window is the only step that moves whole rows across the
-    cluster, and no task of it holds a whole large account.
+    Rows move across the cluster once, by account, and all that depends on the
+    account's other rows is found there. Only large accounts are cut into
+    chunks and joined with their counts, so no task holds a whole one.
     ``carry`` names input columns passed through unchanged (prefixed ``src_``),
     so that scored rows need no join back to the input.
     """
     order_by = list(order_by)
     carry = list(carry)
-    base = df.select("transaction_id", "is_anomaly", key, "transaction_date", "amount", "merchant", "category",
-                     *[c for c in order_by if c not in ("transaction_id", "transaction_date")],
-                     *[F.col(c).alias(f"src_{c}") for c in carry])
-    # Every whole-history count is aggregated from the pruned scan itself, so
-    # the rolling window is computed once and only joined against small tables.
-    stats = account_stats(base, key)
-    merchants = pair_counts(base, "merchant", "merchant_freq", key)
-    categories = pair_counts(base, "category", "category_freq", key)
-    days = (base.withColumn("txn_date", calendar_date("transaction_date"))
-            .groupBy(key, "txn_date").agg(F.count(F.lit(1)).alias("txn_per_day")))
-    rolled = rolling_stats(base, 10, order_by, key, "amount", chunk_rows)
-    rolled = (rolled.join(stats, key, "left")
-              .join(merchants, [key, "merchant"], "left")
-              .join(categories, [key, "category"], "left")
-              .withColumn("txn_date", calendar_date("transaction_date"))
-              .join(days, [key, "txn_date"], "left"))
+    base = df.select(*dict.fromkeys(["transaction_id", "is_anomaly", key, "transaction_date", "amount", "merchant",
+                                     "category", *order_by, *carry]))
+    few, many, n_many = split_large_accounts(base, key, chunk_rows)
+    rolled = _measured_in_place(few, order_by, key)
+    if many is not None:
+        rolled = rolled.unionByName(_measured_in_chunks(many, order_by, key, chunk_rows, n_many))
     tf = time_feature_columns("transaction_date")
     return rolled.select(
         "transaction_id",
         F.col("is_anomaly").cast("int").alias("is_anomaly"),
         F.log1p("amount").alias("log_amount"),
         F.col("txn_count").cast("bigint").alias("txn_count"),
-        "rolling_zscore",
+        _zscore("amount").alias("rolling_zscore"),
         tf["hour_sin"].alias("hour_sin"),
         tf["hour_cos"].alias("hour_cos"),
         tf["day_of_week_sin"].alias("day_of_week_sin"),
@@ -187,5 +216,5 @@ def anomaly_features(df: DataFrame, order_by: Sequence[str] = ("row_seq",), key:
         amount_ratio(F.col("amount"), F.col("mean_account_amount")).alias("amount_ratio"),
         F.col("merchant_freq").cast("bigint").alias("merchant_freq"),
         F.col("category_freq").cast("bigint").alias("category_freq"),
-        *[f"src_{c}" for c in carry],
+        *[F.col(c).alias(f"src_{c}") for c in carry],
     )

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,3 +126,13 @@ def test_account_with_all_rows_on_one_date_gets_even_chunks(spark):
     assert max(sizes.values()) <= 100 and len(sizes) <= 60
     in_order = sorted(chunked, key=lambda r: (r["account_id"], r["day"], r["row_seq"]))
     assert [r["_chunk"] for r in in_order] == sorted(r["_chunk"] for r in chunked)
+
+
+def test_rows_move_once_to_get_their_features(spark):
+    rows = [(f"t{i}", 0, f"a{i % 3}", datetime(2024, 1, 1 + i), float(i), "m", "c", i) for i in range(9)]
+    df = spark.createDataFrame(rows, "transaction_id string, is_anomaly int, account_id string, transaction_date timestamp_ntz, "
+                                     "amount double, merchant string, category string, row_seq bigint")
+    plan = feat.anomaly_features(df)._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan
+    executed = feat.anomaly_features(df)._jdf.queryExecution().executedPlan().toString()
+    assert executed.count("Exchange hashpartitioning") == 1
