@@ -12,8 +12,9 @@ whole in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations, permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import calendar_date
@@ -236,25 +237,51 @@ def merchant_profile(df: DataFrame, merchant: str = "merchant", account: str = "
 CUBE_DIMENSIONS = ("month", "region", "category", "channel")
 
 
+def _prefix_orders(dims: Sequence[str]) -> list[tuple[list[str], list[int]]]:
+    """A few orders of ``dims``, with sizes, such that each subset is the start of one of them, of one of its sizes."""
+    left = {frozenset(c) for n in range(len(dims) + 1) for c in combinations(dims, n)}
+    orders = []
+    while left:
+        sizes_of = lambda order: [n for n in range(len(order) + 1) if frozenset(order[:n]) in left]
+        best = max(permutations(dims), key=lambda order: len(sizes_of(order)))
+        orders.append((list(best), sizes_of(best)))
+        left -= {frozenset(best[:n]) for n in range(len(best) + 1)}
+    return orders
+
+
 def kpi_cube(df: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS, account: str = "account_id") -> DataFrame:
     """Cash-flow KPIs and distinct accounts for every subset of ``dimensions``, subtotals included.
 
     ``grouped_by`` names a row's dimensions, joined by commas; the others are
     null. A null in the data is a value of its own. ``month`` is the first day of
-    the transaction's month. Rows are first added up per account and combination of
-    all dimensions, so only those sums are repeated for the subsets.
+    the transaction's month. An account counts once in each cell of each subset: at
+    the first of its combinations there. So all measures add up, and the subtotals
+    come from the small table of full combinations.
     """
     dims = list(dimensions)
     dated = df.withColumn("month", F.trunc(calendar_date("transaction_date"), "month"))
-    sums = dated.groupBy(*dims, account).agg(
+    sums = dated.groupBy(*dims).agg(
         F.count(F.lit(1)).alias("n_rows"), typed_sum(CREDIT).alias("_rev"), typed_sum(DEBIT).alias("_exp"),
-        F.sum("is_anomaly").alias("_anom"))
-    cube = sums.cube(*dims).agg(
-        F.grouping_id().alias("_id"), F.sum("n_rows").alias("n_rows"), F.count_distinct(account).alias("n_accounts"),
-        F.sum("_rev").alias("_rev"), F.sum("_exp").alias("_exp"), F.sum("_anom").alias("anomaly_count"))
+        F.sum("is_anomaly").alias("anomaly_count"))
+    # Bit i of _first is set where a row is its account's first in the cell of the subset with grouping id i.
+    members = dated.where(F.col(account).isNotNull()).select(account, *dims).distinct().withColumn("_first", F.lit(0).cast("bigint"))
+    for order, sizes in _prefix_orders(dims):
+        # These windows share one sort, by account and then by ``order``.
+        first = F.col("_first")
+        for size in sizes:
+            place = F.row_number().over(Window.partitionBy(account, *order[:size]).orderBy(*(order[size:] or order[-1:])))
+            subset = sum(1 << (len(dims) - 1 - i) for i, d in enumerate(dims) if d not in order[:size])
+            first = first.bitwiseOR(F.when(place == 1, F.lit(1 << subset).cast("bigint")).otherwise(F.lit(0).cast("bigint")))
+        members = members.withColumn("_first", first)
+    accounts = [f"_accounts{i}" for i in range(2 ** len(dims))]
+    counts = members.groupBy(*dims).agg(*[F.sum(F.shiftright("_first", i).bitwiseAND(1)).alias(c) for i, c in enumerate(accounts)])
+    added = ["n_rows", "_rev", "_exp", "anomaly_count", *accounts]
+    cube = sums.unionByName(counts, allowMissingColumns=True).cube(*dims).agg(
+        F.grouping_id().alias("_id"), *[F.sum(c).alias(c) for c in added])
+    n_accounts = F.coalesce(F.array(*accounts)[F.col("_id").cast("int")], F.lit(0))
     # The first dimension has the highest bit, which is set where it is left out.
     named = [F.when(F.col("_id").bitwiseAND(1 << (len(dims) - 1 - i)) == 0, F.lit(d)) for i, d in enumerate(dims)]
     return cube.select(
-        F.concat_ws(",", *named).alias("grouped_by"), *dims, F.col("n_rows").cast("bigint"), "n_accounts",
+        F.concat_ws(",", *named).alias("grouped_by"), *dims, F.col("n_rows").cast("bigint"), n_accounts.alias("n_accounts"),
         F.col("_rev").cast("double").alias("total_revenue"), F.col("_exp").cast("double").alias("total_expense"),
         (F.col("_rev") - F.col("_exp")).cast("double").alias("net_cash_flow"), F.col("anomaly_count").cast("bigint"))
