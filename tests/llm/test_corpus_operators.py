@@ -11,11 +11,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import (byte_bpe, exact_dedup, html_extraction, jaccard_join, lm_scoring, packing, quality_rules,
                             repeated_passages, url_filter, warc)
 from ledgerlens.llm.jobs import tokenizer_file
+from ledgerlens.llm.text_hashes import shingle_sets
 from ledgerlens.session import run_folder
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -366,3 +368,11 @@ def test_repeated_passages_leave_the_texts(spark):
     assert all(passage not in got[i] and len(got[i]) <= len(a) + len(b) + 2 for i, (a, b) in enumerate(own))
     # Letters next to the passage may agree by chance and go with it.
     assert all(got[i].startswith(a[:-5]) and got[i].endswith(b[5:]) for i, (a, b) in enumerate(own))
+
+
+def test_common_shingles_are_counted_over_all_texts(spark):
+    # Made up: each phrase is in exactly four of 400 texts, the fewest that make it common.
+    phrases = [f"one two three four five{i}" for i in range(100)]
+    texts = spark.createDataFrame([(f"{phrases[i % 100]} {i}a {i}b",) for i in range(400)], "text string")
+    expected = np.unique(np.concatenate(shingle_sets(pa.array(phrases))))
+    assert jaccard_join.common_shingles(texts).tolist() == expected.tolist()
