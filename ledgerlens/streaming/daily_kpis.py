@@ -81,11 +81,16 @@ def replace_dates(table: str):
 
 
 def run_daily_kpi_stream(spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str,
-                         max_files_per_trigger: int = 1) -> None:
-    """Process every file now available under ``source`` and stop; rerun to pick up new files."""
+                         max_files_per_trigger: int | None = None) -> None:
+    """Process every file now available under ``source`` and stop; rerun to pick up new files.
+
+    ``max_files_per_trigger`` splits the files over several micro-batches; by default there is one.
+    """
     create_table(spark, table, DAILY_TABLE_SCHEMA)
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source).select("transaction_date", "transaction_type", "amount", "is_anomaly"))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source).select("transaction_date", "transaction_type", "amount", "is_anomaly")
     query = (daily_state(stream).writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(replace_dates(table))

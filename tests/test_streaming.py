@@ -65,3 +65,13 @@ def test_arriving_transactions_are_scored_once_by_the_stored_model(spark, root,
     assert got == sorted(map(tuple, at_once.collect()))
     assert len({r[0] for r in got}) == len(got) > 0
     assert len({r[8] for r in got}) == 1 and all(r[9] == (r[7] >= r[8]) for r in got)
+
+
+def test_files_that_wait_are_one_micro_batch(spark, tmp_path):
+    for day in range(1, 5):
+        spark.sql(f"select timestamp_ntz'2024-01-0{day} 10:00:00' transaction_date, 'credit' transaction_type, 1.0d amount, 0 is_anomaly") \
+            .coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    schema = spark.read.parquet(f"{tmp_path}/in").schema
+    daily_kpis.run_daily_kpi_stream(spark, f"{tmp_path}/in", schema, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    assert daily_kpis.read_daily_table(spark, f"{tmp_path}/table").count() == 4
+    assert [p.name for p in (tmp_path / "checkpoint" / "offsets").iterdir() if p.name.isdigit()] == ["0"]
