@@ -228,10 +228,10 @@ def _grid_sse_many(y: np.ndarray, mask: np.ndarray, params: np.ndarray,
         trend += ab * e
         season[:, :, :, j] += gamma * e
         errors[t] = e
-    basis = errors[..., 1:]
-    data = errors[..., 0]
-    return _solve_initial(np.einsum("tsgi,tsgj->sgij", basis, basis), np.einsum("tsgi,tsg->sgi", basis, data),
-                          np.einsum("tsg,tsg->sg", data, data))
+    # One matrix product per series and grid point gives all sums over time.
+    by_point = np.ascontiguousarray(np.moveaxis(errors, 0, 2))
+    sums = np.matmul(np.swapaxes(by_point, -1, -2), by_point)
+    return _solve_initial(sums[..., 1:, 1:], sums[..., 1:, 0], sums[..., 0, 0])
 
 
 def _padded_grids(grids: list[np.ndarray]) -> np.ndarray:
