@@ -32,7 +32,7 @@ FEATURE_COLUMNS = [
     "merchant_freq", "category_freq",
 ]
 
-# Rows per chunk of a large account: a few dozen megabytes to sort in one task.
+# Rows per chunk of a large account, and about as many of smaller accounts in a task: a few dozen megabytes to sort.
 CHUNK_ROWS = 200_000
 
 
@@ -124,17 +124,20 @@ def _zscore(value: str) -> Column:
                   (F.col(value) - F.col("rolling_mean")) / F.col("rolling_std")).otherwise(F.lit(0.0))
 
 
-def split_large_accounts(df: DataFrame, key: str, chunk_rows: int) -> tuple[DataFrame, DataFrame | None, int]:
-    """The rows of all other keys, those of keys with more than ``chunk_rows`` rows (None if there are none), and their number.
+def split_large_accounts(df: DataFrame, key: str, chunk_rows: int) -> tuple[DataFrame, DataFrame | None, int, int]:
+    """The rows of all other keys, those of keys with more than ``chunk_rows`` rows (None if there are none), and both numbers.
 
     At most one key in ``chunk_rows`` rows is large, so their list is short.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    large = counts.where(F.col("_n") > chunk_rows).collect()
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    is_large = F.col(key).isNotNull() & (F.col("_n") > chunk_rows)
+    found = counts.agg(F.sum("_n").alias("rows"), F.collect_list(F.when(is_large, F.struct(key, "_n"))).alias("large")).first()
+    large, n_rows = found["large"], found["rows"] or 0
     if not large:
-        return df, None, 0
+        return df, None, n_rows, 0
     keys = F.broadcast(df.sparkSession.createDataFrame([(r[0],) for r in large], df.select(key).schema))
-    return df.join(keys, key, "left_anti"), df.join(keys, key, "left_semi"), sum(r[1] for r in large)
+    n_many = sum(r[1] for r in large)
+    return df.join(keys, key, "left_anti"), df.join(keys, key, "left_semi"), n_rows - n_many, n_many
 
 
 def rolling_stats(df: DataFrame, n: int = 10, order_by: Sequence[str] = ("row_seq",), key: str = "account_id",
@@ -148,7 +151,7 @@ def rolling_stats(df: DataFrame, n: int = 10, order_by: Sequence[str] = ("row_se
     ``chunk_rows`` rows are cut into chunks first, which are written once.
     """
     order_by = list(order_by)
-    few, many, n_many = split_large_accounts(df, key, chunk_rows)
+    few, many, _, n_many = split_large_accounts(df, key, chunk_rows)
     rolled = _rolled(few, value, [key], order_by, n)
     if many is not None:
         chunked = ordered_chunks(many, key, order_by, chunk_rows, n_many)
@@ -156,8 +159,14 @@ def rolling_stats(df: DataFrame, n: int = 10, order_by: Sequence[str] = ("row_se
     return rolled.withColumn("rolling_zscore", _zscore(value))
 
 
-def _measured_in_place(df: DataFrame, order_by: Sequence[str], key: str) -> DataFrame:
-    """Add the rolling statistics and whole-history counts of accounts that fit in a task, by windows within each."""
+def _measured_in_place(df: DataFrame, order_by: Sequence[str], key: str, chunk_rows: int, n_rows: int) -> DataFrame:
+    """Add the rolling statistics and whole-history counts of accounts that fit in a task, by windows within each.
+
+    The number of tasks grows with the rows, so that each can sort its share in memory.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(-(-n_rows // chunk_rows), min(cores, -(-n_rows // 10_000)), 2)
+    df = df.repartition(tasks, key)
     whole = (Window.partitionBy(key).orderBy(*order_by)
              .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     known = F.col(key).isNotNull()
@@ -197,8 +206,8 @@ def anomaly_features(df: DataFrame, order_by: Sequence[str] = ("row_seq",), key:
     carry = list(carry)
     base = df.select(*dict.fromkeys(["transaction_id", "is_anomaly", key, "transaction_date", "amount", "merchant",
                                      "category", *order_by, *carry]))
-    few, many, n_many = split_large_accounts(base, key, chunk_rows)
-    rolled = _measured_in_place(few, order_by, key)
+    few, many, n_few, n_many = split_large_accounts(base, key, chunk_rows)
+    rolled = _measured_in_place(few, order_by, key, chunk_rows, n_few)
     if many is not None:
         rolled = rolled.unionByName(_measured_in_chunks(many, order_by, key, chunk_rows, n_many))
     tf = time_feature_columns("transaction_date")

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 from datetime import datetime
 
 import pytest
@@ -136,3 +137,14 @@ def test_rows_move_once_to_get_their_features(spark):
     assert "Join" not in plan
     executed = feat.anomaly_features(df)._jdf.queryExecution().executedPlan().toString()
     assert executed.count("Exchange hashpartitioning") == 1
+
+
+def test_feature_tasks_grow_with_the_rows(spark):
+    rows = [(f"t{i}", 0, f"a{i % 20}", datetime(2024, 1, 1), float(i), "m", "c", i) for i in range(100)]
+    df = spark.createDataFrame(rows, "transaction_id string, is_anomaly int, account_id string, transaction_date timestamp_ntz, "
+                                     "amount double, merchant string, category string, row_seq bigint")
+    for chunk_rows, tasks in ((5, 20), (10, 10)):
+        found = feat.anomaly_features(df, chunk_rows=chunk_rows)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert re.findall(r"Exchange hashpartitioning\(account_id#\d+, (\d+)\)", plan) == [str(tasks)]
+        assert found.count() == 100
