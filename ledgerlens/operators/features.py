@@ -182,9 +182,12 @@ def _measured_in_place(df: DataFrame, order_by: Sequence[str], key: str, chunk_r
 
 
 def _measured_in_chunks(df: DataFrame, order_by: Sequence[str], key: str, chunk_rows: int, n_rows: int) -> DataFrame:
-    """``_measured_in_place`` for large accounts, whose counts are partial aggregates joined back."""
-    df = df.withColumn("txn_date", calendar_date("transaction_date"))
-    rolled = _rolled_in_chunks(ordered_chunks(df, key, order_by, chunk_rows, n_rows), "amount", key, order_by, 10)
+    """``_measured_in_place`` for large accounts, whose counts are partial aggregates joined back.
+
+    All is counted from the chunks as they are stored, so that the input isn't searched for large accounts again.
+    """
+    df = ordered_chunks(df.withColumn("txn_date", calendar_date("transaction_date")), key, order_by, chunk_rows, n_rows)
+    rolled = _rolled_in_chunks(df, "amount", key, order_by, 10)
     return (rolled.join(account_stats(df, key), key, "left")
             .join(pair_counts(df, "merchant", "merchant_freq", key), [key, "merchant"], "left")
             .join(pair_counts(df, "category", "category_freq", key), [key, "category"], "left")

@@ -148,3 +148,16 @@ def test_feature_tasks_grow_with_the_rows(spark):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert re.findall(r"Exchange hashpartitioning\(account_id#\d+, (\d+)\)", plan) == [str(tasks)]
         assert found.count() == 100
+
+
+def test_large_accounts_are_counted_from_their_stored_chunks(spark, tmp_path):
+    rows = [(f"T{i}", 0, "big" if i % 2 else f"A{i}", datetime(2024, 1, 1 + i % 9), float(i), f"M{i % 3}", "C", i, 0) for i in range(120)]
+    path = str(tmp_path / "ledger.parquet")
+    spark.createDataFrame(rows, "transaction_id string, is_anomaly int, account_id string, transaction_date timestamp_ntz, amount double, "
+                                "merchant string, category string, row_seq bigint, never_used int").write.parquet(path)
+    found = feat.anomaly_features(spark.read.parquet(path), chunk_rows=20)
+    # The whole input is read once, for the small accounts; only its scan knows the unused column.
+    scans = [x for x in found._jdf.queryExecution().analyzed().toString().splitlines() if "Relation [" in x and "never_used" in x]
+    assert len(scans) == 1
+    big = [r for r in found.collect() if int(r.transaction_id[1:]) % 2]
+    assert len(big) == 60 and {r.txn_count for r in big} == {60} and {r.merchant_freq for r in big} == {20}
