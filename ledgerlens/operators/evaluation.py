@@ -249,9 +249,10 @@ def _points_from_splits(s: DataFrame, qs: list[float]) -> DataFrame:
     bucketed = _binned(s, qs, "_b").withColumn("bucket", F.col("_b").cast("int")).drop("_b")
     points = bucketed.groupBy("bucket", "score").agg(
         F.count_if("pos").alias("pos"), F.count_if(~F.col("pos")).alias("neg"))
-    # Exact totals per bucket: at most one row per split.
-    totals = sorted((r["bucket"], int(r["p"]), int(r["n"])) for r in
-                    points.groupBy("bucket").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).collect())
+    # Exact totals per bucket: at most one row per split. Counted from the rows, as the distinct scores would have to be
+    # gathered once more for it.
+    totals = sorted((r["bucket"], int(r["p"]), int(r["n"])) for r in bucketed.groupBy("bucket").agg(
+        F.count_if("pos").alias("p"), F.count_if(~F.col("pos")).alias("n")).collect())
     above_p, above_n, offsets = 0, 0, []
     for b, p, n in reversed(totals):
         offsets.append((b, above_p, above_n))

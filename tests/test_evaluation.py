@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -118,3 +119,12 @@ def test_curve_of_an_empty_table(spark):
     empty = _df(spark, [], [])
     assert ev.pr_curve(empty).count() == 0
     assert ev.approx_ranking_areas(empty) == {"roc_auc": None, "pr_auc": None}
+
+
+def test_distinct_scores_are_gathered_once(spark, monkeypatch):
+    df = spark.createDataFrame([(i % 50 / 50, int(i % 7 == 0)) for i in range(300)], "score double, label int")
+    collected, collect = [], type(df).collect
+    monkeypatch.setattr(type(df), "collect", lambda d: collected.append(d._jdf.queryExecution().analyzed().toString()) or collect(d))
+    points = ev.pr_curve_points(df, n_buckets=4)
+    assert collected and not any(re.search(r"Aggregate \[bucket#\d+, score#\d+", plan) for plan in collected)
+    assert len(points.collect()) == 50
