@@ -345,6 +345,12 @@ def test_scores_equal_a_plain_count_however_many_ngrams_are_frequent(spark):
         assert found == {i: pytest.approx(score(i)) for i in range(60)}
 
 
+def test_document_ids_travel_in_few_bytes():
+    for ids, size in (([7_000_000_000, 7_000_000_201], 1), ([5, 70_000], 4), ([-(2**63), 2**63 - 1], 8), ([3], 1)):
+        packed = lm_scoring._narrow(np.array(ids, dtype=np.int64))
+        assert lm_scoring._wide(packed).tolist() == ids and len(packed) == 9 + size * len(ids)
+
+
 def test_empty_tables_give_empty_results(spark, no_docs):
     no_pages = spark.createDataFrame([], PAGES)
     index = exact_dedup.open_index(spark, run_folder(spark, "index"))
