@@ -236,6 +236,32 @@ def test_packed_sequences_hold_every_token_once(docs, rows):
     assert len(places) <= -(-total // 2048) + 1
 
 
+def test_words_are_encoded_in_parts_as_in_their_text():
+    # Odd words made up for the test: contractions, combining marks, letters with unusual lower case, special tokens.
+    texts = ["Don't DON'T o'sullivan's 'test a's'll", "J\u030cx H\u0331 Ja\u0300 a,\u0301 \u017fK \u212a", "\u0130stanbul ΣΑΣ Σ, ß µm Ÿ ÿ×÷ aªº É,é",
+             "a<|endoftext|>b <|startoftext|>x foo~bar ~ ~~ a~", "x\ty\r\nz\x0bq a\u00a0b a\u00ad 1a2 a_b", " ", "", "日本語abc abc日本 Привет,привет"]
+    tokens = packing.WordTokens(tokenizer_file("word_bpe_49k.json"))
+    whole = [tokens.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(x, dtype="<u4").tolist() for x in tokens.encode_many(texts)] == whole
+    tokens.parts_letters, tokens.known = False, {}
+    assert [np.frombuffer(x, dtype="<u4").tolist() for x in tokens.encode_many(texts)] == whole
+
+
+def test_words_of_letters_skip_the_steps_before_the_model():
+    tokens, whole = packing.WordTokens(tokenizer_file("word_bpe_49k.json")), []
+    tokens.learn_whole, learn_whole = lambda words: (whole.extend(words), learn_whole(words)), tokens.learn_whole
+    tokens.encode_many(["River, river. Élan: (plan) river,", "river; élan."])
+    assert sorted(whole) == ["(plan)", ",", ".", ":", ";"]
+
+
+def test_words_learned_first_stay_known(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 4)
+    tokens = packing.WordTokens(tokenizer_file("word_bpe_49k.json"))
+    for text in ("the", "of", "river plan", "stone moss", "the fern"):
+        assert np.frombuffer(tokens.encode_many([text])[0], dtype="<u4").tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
+    assert list(tokens.known)[:2] == ["the", "of"] and "river" not in tokens.known
+
+
 def test_best_fit_takes_the_tightest_room():
     sequences, offsets = packing.best_fit_decreasing(np.array([6, 5, 4, 3, 2]), 10)
     assert sequences.tolist() == [0, 1, 0, 1, 1] and offsets.tolist() == [0, 0, 6, 5, 8]
