@@ -408,3 +408,11 @@ def test_common_shingles_are_counted_over_all_texts(spark):
     texts = spark.createDataFrame([(f"{phrases[i % 100]} {i}a {i}b",) for i in range(400)], "text string")
     expected = np.unique(np.concatenate(shingle_sets(pa.array(phrases))))
     assert jaccard_join.common_shingles(texts).tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize("measure, names", [(jaccard_join._whole_sets, ["text"]), (quality_rules._measure, ["id", "key", "host", "text"])])
+def test_hashing_takes_few_texts_into_memory_at_once(measure, names):
+    text = "some words of a made-up text " * 700
+    columns = {"id": range(100), "key": range(100), "host": ["h"] * 100, "text": [text] * 100}
+    sizes = [len(b) for b in measure(iter([pa.RecordBatch.from_pydict({n: list(columns[n]) for n in names})]))]
+    assert sum(sizes) == 100 and max(sizes) * len(text) <= 500_000
